@@ -9,4 +9,13 @@ that runs on Spark; only bounded state (vocabularies, centroids, model
 coefficients, metrics) ever reaches the Spark driver.
 """
 
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
 __version__ = "0.1.0"
+
+# Functions of this package that run inside Spark tasks (the Pandas batch
+# functions) are shipped with the task by value, so executors need only
+# PySpark, NumPy and pandas installed, not this package.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])
