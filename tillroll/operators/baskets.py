@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ..columns import BASKET_EDGES, TIME_SPLIT_CUTOFF
 from ..functions.dates import mean_time
-from ..functions.numeric import open_bin
+from ..functions.numeric import exact_sum, open_bin
 
 BASKET_KEYS = ("customer_id", "invoice_no")
 
@@ -26,7 +26,7 @@ def basket_totals(net_lines: DataFrame, extra_aggs: Sequence = ()) -> DataFrame:
     ``extra_aggs`` adds further aggregate columns to the same pass.
     """
     return net_lines.groupBy(*BASKET_KEYS).agg(
-        F.sum("total_price").alias("basket_price"),
+        exact_sum("total_price").alias("basket_price"),
         mean_time("invoice_ts").alias("basket_ts"),
         F.count(F.lit(1)).alias("n_lines"),
         *extra_aggs,
@@ -91,7 +91,7 @@ def sales_by(net_lines: DataFrame, keys: Sequence) -> DataFrame:
     """Net sales, baskets, customers, units and cancelled units per key."""
     basket = F.struct(*BASKET_KEYS)
     return net_lines.groupBy(*keys).agg(
-        F.sum("total_price").alias("net_sales"),
+        exact_sum("total_price").alias("net_sales"),
         F.count_distinct(basket).alias("n_baskets"),
         F.count_distinct("customer_id").alias("n_customers"),
         F.sum(F.col("quantity") - F.col("quantity_canceled")).cast("bigint").alias("units"),
@@ -105,6 +105,6 @@ def product_sales(net_lines: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.when(F.col("quantity") > 0, F.col("quantity"))), F.lit(0)).cast("bigint").alias("gross_units"),
         F.sum("quantity_canceled").cast("bigint").alias("canceled_units"),
         F.sum(F.col("quantity") - F.col("quantity_canceled")).cast("bigint").alias("net_units"),
-        F.sum("total_price").alias("net_sales"),
+        exact_sum("total_price").alias("net_sales"),
         F.count_distinct("customer_id").alias("n_customers"),
     )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..columns import CATEGORY_COLUMNS, N_CATEGORIES
+from ..functions.numeric import exact_mean, exact_sum
 from .baskets import BASKET_KEYS, basket_totals
 
 
@@ -26,7 +27,7 @@ def category_spend(lines: DataFrame, k: int = N_CATEGORIES) -> DataFrame:
 
 def category_baskets(spend_lines: DataFrame, k: int = N_CATEGORIES) -> DataFrame:
     """Positive baskets with total, mean time and summed spend per category (one aggregate)."""
-    extra = [F.sum(f"categ_{i}").alias(f"categ_{i}") for i in range(k)]
+    extra = [exact_sum(f"categ_{i}").alias(f"categ_{i}") for i in range(k)]
     baskets = basket_totals(spend_lines, extra_aggs=extra)
     return baskets.where(F.col("basket_price") > 0).select(
         *BASKET_KEYS, "basket_price", "basket_ts", *[f"categ_{i}" for i in range(k)]
@@ -39,8 +40,8 @@ def customer_stats(baskets: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_baskets"),
         F.min("basket_price").alias("min_basket"),
         F.max("basket_price").alias("max_basket"),
-        F.avg("basket_price").alias("mean_basket"),
-        F.sum("basket_price").alias("total_spend"),
+        exact_mean("basket_price").alias("mean_basket"),
+        exact_sum("basket_price").alias("total_spend"),
     )
 
 
@@ -65,9 +66,9 @@ def customer_recency(baskets: DataFrame, as_of=None) -> DataFrame:
 
 def category_shares(baskets: DataFrame, k: int = N_CATEGORIES) -> DataFrame:
     """Per customer: 100 * spend per category / total basket value."""
-    total = F.sum("basket_price")
+    total = exact_sum("basket_price")
     return baskets.groupBy("customer_id").agg(
-        *[(100.0 * F.sum(f"categ_{i}") / total).alias(f"categ_{i}") for i in range(k)]
+        *[(100.0 * exact_sum(f"categ_{i}") / total).alias(f"categ_{i}") for i in range(k)]
     )
 
 
@@ -84,11 +85,11 @@ def customer_table(baskets: DataFrame, as_of=None) -> DataFrame:
         F.count(F.lit(1)).alias("n_baskets"),
         F.min("basket_price").alias("min_basket"),
         F.max("basket_price").alias("max_basket"),
-        F.avg("basket_price").alias("mean_basket"),
-        F.sum("basket_price").alias("total_spend"),
+        exact_mean("basket_price").alias("mean_basket"),
+        exact_sum("basket_price").alias("total_spend"),
         F.to_date(F.max("basket_ts")).alias("_last"),
         F.to_date(F.min("basket_ts")).alias("_first"),
-        *[(100.0 * F.sum(c) / F.sum("basket_price")).alias(c) for c in CATEGORY_COLUMNS],
+        *[(100.0 * exact_sum(c) / exact_sum("basket_price")).alias(c) for c in CATEGORY_COLUMNS],
     )
     return per.select(
         "customer_id",

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..columns import PRICE_BAND_BOUNDS, PRICE_BAND_LABELS
-from ..functions.numeric import right_closed_band
+from ..functions.numeric import money, right_closed_band
 
 
 def distinct_products(lines: DataFrame) -> DataFrame:
@@ -47,10 +47,15 @@ def keyword_flags(products: DataFrame, vocabulary: DataFrame) -> DataFrame:
 
 
 def mean_price(net_lines: DataFrame) -> DataFrame:
-    """Mean unit price per description over its lines (quantity ignored) and line count."""
+    """Mean unit price per description over its lines (quantity ignored) and line count.
+
+    ``price_total`` is the exact decimal sum of the prices; bands compare it
+    with bound x line count, so a mean that lies exactly on a bound always
+    falls in the lower band.
+    """
     return net_lines.where(F.col("description").isNotNull()).groupBy("description").agg(
-        F.avg("unit_price").alias("mean_price"), F.count(F.lit(1)).alias("n_lines")
-    )
+        F.sum(money("unit_price")).alias("price_total"), F.count(F.lit(1)).alias("n_lines")
+    ).withColumn("mean_price", F.col("price_total").cast("double") / F.col("n_lines"))
 
 
 def band_table(spark) -> DataFrame:
@@ -65,8 +70,9 @@ def price_bands(products: DataFrame, prices: DataFrame, bounds=PRICE_BAND_BOUNDS
     labels = F.element_at(F.array(*[F.lit(x) for x in PRICE_BAND_LABELS]), F.col("band") + 1)
     return (
         products.select("description")
-        .join(prices.select("description", "mean_price"), "description", "left")
-        .withColumn("band", right_closed_band(F.col("mean_price"), bounds))
+        .join(prices.select("description", "mean_price", "price_total", "n_lines"), "description", "left")
+        .withColumn("band", right_closed_band(F.col("price_total"), bounds, F.col("n_lines")))
+        .drop("price_total", "n_lines")
         .withColumn("label", F.when(F.col("band").isNotNull(), labels))
     )
 

@@ -9,7 +9,7 @@ from ..operators import cancellations as C
 from ..operators import cleaning as CL
 from ..operators import explore as E
 from ..operators import profiling as PR
-from .pipeline import pipeline_for
+from .pipeline import CLEAN_LINES_SQL, INVOICE_TIME_SQL, pipeline_for
 
 
 def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,3 +104,91 @@ def unmirrored_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.unmirrored_returns(lines, include_discount=True).unionByName(
         C.unmirrored_returns(lines, include_discount=False)
     )
+
+
+# Reference SQL (DuckDB) of the reports above; tests compare each report with it.
+
+_RAW_COLUMNS = ("line_id", "invoice_no", "stock_code", "description", "quantity", "invoice_date",
+                "unit_price", "customer_id", "country", "loaded_at")
+_RAW_TYPES = ("bigint", "string", "string", "string", "bigint", "string", "double", "string", "string", "timestamp")
+
+TABLE_SHAPE_SQL = f"""WITH {CLEAN_LINES_SQL}
+SELECT 'raw' AS stage, count(*) AS n_rows, 10 AS n_columns FROM invoice_lines
+UNION ALL
+SELECT 'clean', count(*), 10 FROM clean"""
+
+PROFILE_COLUMNS_SQL = f"""WITH {CLEAN_LINES_SQL},
+clean_full AS (SELECT i.* FROM invoice_lines i JOIN clean_raw c USING (line_id)),
+stages AS (
+  SELECT 'raw' AS stage, * FROM invoice_lines
+  UNION ALL SELECT 'clean', * FROM clean_full
+)
+""" + "\nUNION ALL\n".join(
+    f"SELECT stage, '{c}' AS column_name, '{t}' AS data_type, "
+    f"count(*) FILTER (WHERE {c} IS NULL{' OR isnan(' + c + ')' if t == 'double' else ''}) AS n_null, "
+    f"100.0 * count(*) FILTER (WHERE {c} IS NULL{' OR isnan(' + c + ')' if t == 'double' else ''}) / count(*) AS pct_null "
+    f"FROM stages GROUP BY stage"
+    for c, t in zip(_RAW_COLUMNS, _RAW_TYPES)
+)
+
+PREVIEW_LINES_SQL = f"""WITH {CLEAN_LINES_SQL}
+SELECT i.* FROM invoice_lines i JOIN clean_raw c USING (line_id) ORDER BY line_id LIMIT 5"""
+
+DROP_MISSING_CUSTOMERS_SQL = """SELECT line_id, customer_id FROM invoice_lines WHERE customer_id IS NOT NULL"""
+
+COUNT_DUPLICATE_LINES_SQL = """SELECT count(*) AS n_rows, count(*) - (
+  SELECT count(*) FROM (SELECT DISTINCT invoice_no, stock_code, description, quantity, invoice_date,
+                                        unit_price, customer_id, country
+                        FROM invoice_lines WHERE customer_id IS NOT NULL)) AS n_duplicates
+FROM invoice_lines WHERE customer_id IS NOT NULL"""
+
+DROP_DUPLICATE_LINES_SQL = """SELECT min(line_id) AS line_id, count(*) AS n_copies
+FROM invoice_lines
+GROUP BY invoice_no, stock_code, description, quantity, invoice_date, unit_price, customer_id, country"""
+
+CLEAN_INVOICE_LINES_SQL = f"""WITH {CLEAN_LINES_SQL}
+SELECT * FROM clean"""
+
+PARSE_INVOICE_DATES_SQL = f"""SELECT line_id, {INVOICE_TIME_SQL} AS invoice_ts,
+       ({INVOICE_TIME_SQL}) IS NOT NULL AS parsed
+FROM invoice_lines"""
+
+COUNTRY_LINE_COUNTS_SQL = f"""WITH {CLEAN_LINES_SQL}
+SELECT country, count(*) AS n_lines,
+       CAST(row_number() OVER (ORDER BY count(*) DESC, country) AS INTEGER) AS rank
+FROM clean WHERE country IS NOT NULL GROUP BY country"""
+
+COUNTRY_LINE_SHARES_SQL = f"""WITH {CLEAN_LINES_SQL}
+SELECT country, count(*) AS n_lines, 100.0 * count(*) / sum(count(*)) OVER () AS pct
+FROM clean WHERE country IS NOT NULL GROUP BY country"""
+
+ENTITY_COUNTS_SQL = f"""WITH {CLEAN_LINES_SQL}
+SELECT count(DISTINCT stock_code) AS n_products, count(DISTINCT invoice_no) AS n_invoices,
+       count(DISTINCT customer_id) AS n_customers, count(DISTINCT country) AS n_countries,
+       count(*) AS n_lines
+FROM clean"""
+
+LINES_PER_INVOICE_SQL = f"""WITH {CLEAN_LINES_SQL}
+SELECT customer_id, invoice_no, count(invoice_ts) AS n_lines FROM clean GROUP BY customer_id, invoice_no"""
+
+CANCELLED_INVOICE_FLAGS_SQL = f"""WITH {CLEAN_LINES_SQL}
+SELECT DISTINCT customer_id, invoice_no, CAST(contains(invoice_no, 'C') AS INTEGER) AS cancelled FROM clean"""
+
+CANCELLATION_RATE_SQL = f"""WITH {CLEAN_LINES_SQL},
+inv AS (SELECT DISTINCT customer_id, invoice_no FROM clean)
+SELECT count(*) FILTER (WHERE contains(invoice_no, 'C')) AS n_cancelled, count(*) AS n_invoices,
+       CASE WHEN count(*) > 0 THEN 100.0 * count(*) FILTER (WHERE contains(invoice_no, 'C')) / count(*) END
+         AS pct_cancelled
+FROM inv"""
+
+UNMIRRORED_RETURNS_SQL = f"""WITH {CLEAN_LINES_SQL},
+neg AS (SELECT * FROM clean WHERE quantity < 0),
+unmirrored AS (
+  SELECT n.* FROM neg n
+  WHERE NOT EXISTS (SELECT 1 FROM clean m WHERE m.customer_id = n.customer_id
+                    AND m.description = n.description AND m.quantity = -n.quantity)
+)
+SELECT true AS include_discount, line_id, customer_id, description, quantity FROM unmirrored
+UNION ALL
+SELECT false, line_id, customer_id, description, quantity FROM unmirrored
+WHERE description IS DISTINCT FROM 'Discount'"""

@@ -273,3 +273,126 @@ def pipeline_for(spark: SparkSession, data_dir: str, settings: Settings | None =
             p = InvoicePipeline(spark, data_dir, settings)
             _PIPELINES[key] = p
         return p
+
+
+# Reference SQL (DuckDB dialect) of the shared stages, over views named
+# after the tables.  The reports' own reference SQL builds on these; tests
+# compare each report with its SQL.
+
+# Invoice time of a line: M/d/yyyy H:mm or yyyy-MM-dd HH:mm:ss, else null.
+INVOICE_TIME_SQL = r"""CASE
+  WHEN regexp_full_match(invoice_date, '\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{2}')
+   AND regexp_extract(invoice_date, '/(\d{4}) ', 1) <> '0000'
+    THEN try_strptime(invoice_date, '%m/%d/%Y %H:%M')
+  WHEN regexp_full_match(invoice_date, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}')
+   AND left(invoice_date, 4) <> '0000'
+    THEN try_strptime(invoice_date, '%Y-%m-%d %H:%M:%S')
+END"""
+
+# Clean lines: known customers, first copy of repeated lines, parsed time.
+CLEAN_LINES_SQL = f"""clean_raw AS (
+  SELECT min(line_id) AS line_id, invoice_no, stock_code, description, quantity,
+         invoice_date, unit_price, customer_id, country
+  FROM invoice_lines
+  WHERE customer_id IS NOT NULL
+  GROUP BY invoice_no, stock_code, description, quantity, invoice_date, unit_price, customer_id, country
+),
+clean AS (
+  SELECT line_id, invoice_no, stock_code, description, quantity,
+         {INVOICE_TIME_SQL} AS invoice_ts, unit_price, customer_id, country
+  FROM clean_raw
+)"""
+
+# Cancellation matches, by direct pairing of each cancellation with its candidates.
+CANCELLATION_MATCHES_SQL = f"""{CLEAN_LINES_SQL},
+pairs AS (
+  SELECT c.line_id AS cancel_id, -c.quantity AS quantity,
+         count(p.line_id) AS n_cand,
+         max(p.line_id) AS any_id,
+         max(CASE WHEN p.quantity >= -c.quantity THEN p.line_id END) AS cover_id
+  FROM clean c
+  LEFT JOIN clean p
+    ON p.customer_id = c.customer_id AND p.stock_code = c.stock_code
+   AND p.quantity > 0 AND p.invoice_ts < c.invoice_ts
+  WHERE c.quantity <= 0 AND c.description IS DISTINCT FROM 'Discount'
+  GROUP BY c.line_id, c.quantity
+),
+matches AS (
+  SELECT cancel_id,
+         CASE WHEN n_cand = 1 THEN any_id WHEN n_cand > 1 THEN cover_id END AS purchase_id,
+         quantity,
+         CASE WHEN n_cand = 0 THEN 'doubtful'
+              WHEN n_cand = 1 THEN 'matched_single'
+              WHEN cover_id IS NOT NULL THEN 'matched_multi'
+              ELSE 'unresolved' END AS status
+  FROM pairs
+)"""
+
+# Net lines: cancelled units marked on purchases, resolved cancellations deleted.
+NET_LINES_SQL = f"""{CANCELLATION_MATCHES_SQL},
+canceled AS (
+  SELECT purchase_id, arg_max(quantity, cancel_id) AS quantity_canceled
+  FROM matches WHERE status IN ('matched_single', 'matched_multi')
+  GROUP BY purchase_id
+),
+net AS (
+  SELECT l.*, coalesce(k.quantity_canceled, 0) AS quantity_canceled,
+         l.unit_price * (l.quantity - coalesce(k.quantity_canceled, 0)) AS total_price
+  FROM clean l
+  LEFT JOIN canceled k ON k.purchase_id = l.line_id
+  WHERE l.line_id NOT IN (
+    SELECT cancel_id FROM matches WHERE status IN ('matched_single', 'matched_multi', 'doubtful'))
+)"""
+
+# Baskets of the net lines: total value, mean time (truncated to the microsecond), line count.
+NET_BASKETS_SQL = f"""{NET_LINES_SQL},
+baskets AS (
+  SELECT customer_id, invoice_no, CAST(sum(CAST(total_price AS DECIMAL(38,6))) AS DOUBLE) AS basket_price,
+         make_timestamp(CAST(sum(epoch_us(invoice_ts)) // count(invoice_ts) AS BIGINT)) AS basket_ts,
+         count(*) AS n_lines
+  FROM net GROUP BY customer_id, invoice_no
+),
+positive AS (
+  SELECT customer_id, invoice_no, basket_price, basket_ts FROM baskets WHERE basket_price > 0
+)"""
+
+# Keyword stages: line-weighted tokens of the clean descriptions, nouns, stems.
+KEYWORDS_SQL = rf"""{CLEAN_LINES_SQL},
+weights AS (
+  SELECT description, count(*) AS n_lines FROM clean WHERE description IS NOT NULL GROUP BY description
+),
+occurrences AS (
+  SELECT description, n_lines, unnest(list_filter(
+           regexp_extract_all(lower(description), '[\p{{L}}\p{{Nd}}+/]+'),
+           lambda t: regexp_matches(t, '\p{{L}}'))) AS token
+  FROM weights
+),
+tokens AS (
+  SELECT token, sum(n_lines) AS n_occurrences, count(DISTINCT description) AS n_descriptions
+  FROM occurrences GROUP BY token
+),
+nouns AS (
+  SELECT t.token, w.tag, t.n_occurrences
+  FROM tokens t LEFT JOIN word_tags w ON w.word = t.token
+  WHERE w.tag IS NULL OR starts_with(w.tag, 'NN')
+),
+stemmed AS (
+  SELECT n.*, coalesce(s.stem, n.token) AS stem FROM nouns n LEFT JOIN word_stems s ON s.word = n.token
+),
+inventory AS (
+  SELECT stem, list_sort(list(token)) AS forms, CAST(sum(n_occurrences) AS BIGINT) AS n
+  FROM stemmed GROUP BY stem
+),
+keywords AS (
+  SELECT i.stem,
+         (SELECT min(f) FROM unnest(i.forms) AS u(f)
+          WHERE length(f) = (SELECT min(length(g)) FROM unnest(i.forms) AS v(g))) AS keyword,
+         i.forms, i.n
+  FROM inventory i
+),
+vocabulary AS (
+  SELECT CAST(row_number() OVER (ORDER BY n DESC, keyword) - 1 AS INTEGER) AS feature_index, keyword, n
+  FROM keywords
+  WHERE n >= 13 AND length(keyword) >= 3 AND NOT contains(keyword, '+') AND NOT contains(keyword, '/')
+    AND keyword NOT IN ('pink', 'blue', 'tag', 'green', 'orange')
+)"""

@@ -12,7 +12,7 @@ from ..operators import products as P
 from ..operators.kmeans import fit_kmeans, nearest_center
 from ..operators.linalg import fit_pca, project, variance_table
 from ..operators.silhouette import mean_silhouette, sampled_silhouette, silhouette_values
-from .pipeline import pipeline_for
+from .pipeline import CLEAN_LINES_SQL, KEYWORDS_SQL, NET_LINES_SQL, pipeline_for
 
 
 def corpus_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +60,7 @@ def product_keyword_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_mean_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean unit price of each description over its net lines."""
-    return pipeline_for(spark, data_dir).mean_prices()
+    return pipeline_for(spark, data_dir).mean_prices().select("description", "mean_price", "n_lines")
 
 
 def product_price_bands(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,3 +161,60 @@ def sampled_product_silhouette(spark: SparkSession, data_dir: str, sample_size:
     p = pipeline_for(spark, data_dir)
     assigned = p.product_vectors().join(p.categories(), "description")
     return sampled_silhouette(assigned, "description", "features", "category", sample_size, seed)
+
+
+# Reference SQL (DuckDB) of the reports above; tests compare each report with it.
+
+CORPUS_TOKENS_SQL = f"""WITH {KEYWORDS_SQL}
+SELECT token, CAST(n_occurrences AS BIGINT) AS n_occurrences, n_descriptions FROM tokens"""
+
+NOUN_TOKENS_SQL = f"""WITH {KEYWORDS_SQL}
+SELECT token, tag, CAST(n_occurrences AS BIGINT) AS n_occurrences FROM nouns"""
+
+STEM_GROUPS_SQL = f"""WITH {KEYWORDS_SQL}
+SELECT stem, forms, n FROM inventory"""
+
+KEYWORD_INVENTORY_SQL = f"""WITH {KEYWORDS_SQL}
+SELECT stem, keyword, forms, n FROM keywords"""
+
+TOP_KEYWORDS_SQL = f"""WITH {KEYWORDS_SQL}
+SELECT CAST(row_number() OVER (ORDER BY n DESC, keyword, stem) AS INTEGER) AS rank, keyword, n
+FROM keywords ORDER BY n DESC, keyword, stem LIMIT 125"""
+
+PRODUCT_VOCABULARY_SQL = f"""WITH {KEYWORDS_SQL}
+SELECT * FROM vocabulary"""
+
+DISTINCT_PRODUCTS_SQL = f"""WITH {CLEAN_LINES_SQL}
+SELECT description, count(*) AS n_lines FROM clean WHERE description IS NOT NULL GROUP BY description"""
+
+PRODUCT_KEYWORD_FLAGS_SQL = f"""WITH {KEYWORDS_SQL},
+products AS (SELECT DISTINCT description FROM clean WHERE description IS NOT NULL)
+SELECT p.description, v.keyword, v.feature_index
+FROM products p JOIN vocabulary v ON contains(p.description, upper(v.keyword))"""
+
+PRODUCT_MEAN_PRICE_SQL = f"""WITH {NET_LINES_SQL}
+SELECT description, CAST(sum(CAST(unit_price AS DECIMAL(38,6))) / count(*) AS DOUBLE) AS mean_price,
+       count(*) AS n_lines
+FROM net WHERE description IS NOT NULL GROUP BY description"""
+
+PRICE_BANDS_SQL = f"""{NET_LINES_SQL},
+products AS (SELECT DISTINCT description FROM clean WHERE description IS NOT NULL),
+prices AS (
+  SELECT description, sum(CAST(unit_price AS DECIMAL(38,6))) AS total, count(*) AS n FROM net GROUP BY description
+),
+bands AS (
+  SELECT p.description, CAST(m.total / m.n AS DOUBLE) AS mean_price,
+         CASE WHEN m.total IS NULL OR m.total <= 0 THEN NULL
+              WHEN m.total <= 1 * m.n THEN 0 WHEN m.total <= 2 * m.n THEN 1 WHEN m.total <= 3 * m.n THEN 2
+              WHEN m.total <= 5 * m.n THEN 3 WHEN m.total <= 10 * m.n THEN 4 ELSE 5 END AS band
+  FROM products p LEFT JOIN prices m USING (description)
+),
+labels(band, label) AS (VALUES (0, '0<.<1'), (1, '1<.<2'), (2, '2<.<3'), (3, '3<.<5'), (4, '5<.<10'), (5, '.>10'))"""
+
+PRODUCT_PRICE_BANDS_SQL = f"""WITH {PRICE_BANDS_SQL}
+SELECT b.description, b.mean_price, CAST(b.band AS INTEGER) AS band, l.label
+FROM bands b LEFT JOIN labels l USING (band)"""
+
+PRICE_BAND_COUNTS_SQL = f"""WITH {PRICE_BANDS_SQL}
+SELECT CAST(l.band AS INTEGER) AS band, l.label, count(b.description) AS n_products
+FROM labels l LEFT JOIN bands b USING (band) GROUP BY l.band, l.label"""
