@@ -48,4 +48,5 @@ def read_word_stems(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_invoice_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw text lines of CSV exports: record_id, file_name, row_no, record."""
-    return read_table(spark, data_dir, "invoice_exports").select("record_id", "file_name", "row_no", "record")
+    schema = "record_id bigint, file_name string, row_no bigint, record string"
+    return spark.read.schema(schema).parquet(table_path(data_dir, "invoice_exports"))
