@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 
 from ..columns import CLASSIFIER_FEATURES
 from ..functions.numeric import seeded_uniform
+from .blocks import block_pairs
 
 MODEL_NAMES = ("linear_svm", "logistic", "knn", "decision_tree", "random_forest")
 
@@ -256,75 +257,55 @@ class RandomForest(_SparkModel):
         return super().transform(df)
 
 
-def _topk_block(bx: np.ndarray, bid: np.ndarray, blab: np.ndarray, cols: Sequence[str], k: int):
-    """Per task: the k nearest block rows of each query row, by (distance, self first, id)."""
+def _topk_pairs(cols: Sequence[str], k: int):
+    """For a query block and a training block: the k best training rows of each query row.
 
-    def run(batches):
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            Q = pdf[list(cols)].to_numpy(dtype=np.float64)
-            qid = pdf["customer_id"].to_numpy()
-            out_id, out_nb, out_lab, out_d, out_self = [], [], [], [], []
-            for s in range(0, len(Q), 512):
-                Qs = Q[s : s + 512]
-                D = ((Qs[:, None, :] - bx[None, :, :]) ** 2).sum(-1)
-                for i in range(len(Qs)):
-                    me = qid[s + i]
-                    is_self = (bid == me).astype(np.int8)
-                    # sort by distance, then own row first, then id
-                    order = np.lexsort((bid, 1 - is_self, D[i]))[:k]
-                    out_id.append(np.full(len(order), me, dtype=object))
-                    out_nb.append(bid[order])
-                    out_lab.append(blab[order])
-                    out_d.append(D[i][order])
-                    out_self.append(is_self[order])
-            if out_id:
-                yield pd.DataFrame(
-                    {
-                        "customer_id": np.concatenate(out_id),
-                        "neighbour_id": np.concatenate(out_nb),
-                        "neighbour_label": np.concatenate(out_lab).astype("int32"),
-                        "distance": np.concatenate(out_d),
-                        "is_self": np.concatenate(out_self).astype("int32"),
-                    }
-                )
+    Order: squared distance, then the query's own row first, then customer_id.
+    """
+    cols = list(cols)
+
+    def run(q, t):
+        Q = q[cols].to_numpy(dtype=np.float64)
+        T = t[cols].to_numpy(dtype=np.float64)
+        qid = q["customer_id"].to_numpy(dtype=object)
+        tid = t["customer_id"].to_numpy(dtype=object)
+        tlab = t["label"].to_numpy(dtype=np.int64)
+        kk = min(k, len(T))
+        out_id, out_nb, out_lab, out_d, out_self = [], [], [], [], []
+        for s in range(0, len(Q), 512):
+            Qs = Q[s : s + 512]
+            D = ((Qs[:, None, :] - T[None, :, :]) ** 2).sum(-1)
+            for i in range(len(Qs)):
+                me = qid[s + i]
+                is_self = (tid == me).astype(np.int8)
+                order = np.lexsort((tid, 1 - is_self, D[i]))[:kk]
+                out_id.append(np.full(len(order), me, dtype=object))
+                out_nb.append(tid[order])
+                out_lab.append(tlab[order])
+                out_d.append(D[i][order])
+                out_self.append(is_self[order])
+        return pd.DataFrame(
+            {
+                "customer_id": np.concatenate(out_id),
+                "neighbour_id": np.concatenate(out_nb),
+                "neighbour_label": np.concatenate(out_lab).astype("int32"),
+                "distance": np.concatenate(out_d),
+                "is_self": np.concatenate(out_self).astype("int32"),
+            }
+        )
 
     return run
 
 
-def knn_neighbours(
-    train: DataFrame, queries: DataFrame, k: int, cols: Sequence[str] = CLASSIFIER_FEATURES, block_rows: int = 50000
-) -> DataFrame:
-    """Exact k nearest training rows of every query row, as a ranked array of labels.
+_NEIGHBOUR_SCHEMA = "customer_id string, neighbour_id string, neighbour_label int, distance double, is_self int"
 
-    Training rows are cut into blocks of at most ``block_rows``.  Each block in
-    turn goes to every task, which keeps the k best candidates of its query
-    rows within the block; the best k over all blocks are then ranked by
-    (squared distance, own row first, customer_id).  No pair table is built and
-    memory is bounded by the block.
-    """
-    n_train = train.count()
-    n_blocks = max(1, int(np.ceil(n_train / block_rows)))
-    keyed = train.withColumn("_b", F.pmod(F.xxhash64("customer_id"), F.lit(n_blocks)))
-    parts = None
-    qcols = queries.select("customer_id", *cols)
-    for b in range(n_blocks):
-        rows = keyed.where(F.col("_b") == b).select("customer_id", "label", *cols).collect()
-        if not rows:
-            continue
-        bx = np.array([[float(r[c]) for c in cols] for r in rows], dtype=np.float64)
-        bid = np.array([r["customer_id"] for r in rows], dtype=object)
-        blab = np.array([int(r["label"]) for r in rows], dtype=np.int64)
-        part = qcols.mapInPandas(
-            _topk_block(bx, bid, blab, cols, k),
-            "customer_id string, neighbour_id string, neighbour_label int, distance double, is_self int",
-        )
-        parts = part if parts is None else parts.unionByName(part)
+
+def rank_neighbours(candidates: DataFrame, k: int) -> DataFrame:
+    """The k best candidates of each query as an array of labels, nearest first."""
     ranked = F.row_number().over(
         Window.partitionBy("customer_id").orderBy("distance", F.desc("is_self"), "neighbour_id")
     )
-    top = parts.withColumn("rank", ranked).where(F.col("rank") <= k)
+    top = candidates.withColumn("rank", ranked).where(F.col("rank") <= k)
     return top.groupBy("customer_id").agg(
         F.transform(
             F.array_sort(F.collect_list(F.struct("rank", "neighbour_label"))), lambda s: s["neighbour_label"]
@@ -332,6 +313,25 @@ def knn_neighbours(
     )
 
 
+def knn_neighbours(
+    train: DataFrame, queries: DataFrame, k: int, cols: Sequence[str] = CLASSIFIER_FEATURES, block_rows: int = 2048
+) -> DataFrame:
+    """Exact k nearest training rows of every query row, as a ranked array of labels.
+
+    Queries and training rows are cut into blocks of at most about
+    ``block_rows``; every (query block, training block) pair is one Pandas
+    task that keeps the k best candidates of each query within the block, and
+    the k best over all blocks are then ranked by (squared distance, own row
+    first, customer_id).  No pair table is built and no rows pass through the
+    Spark driver.
+    """
+    t = train.select("customer_id", F.col("label").cast("int").alias("label"), *cols)
+    q = queries.select("customer_id", *cols)
+    candidates = block_pairs(q, t, "customer_id", "customer_id", _topk_pairs(cols, k), _NEIGHBOUR_SCHEMA,
+                             block_rows, block_rows)
+    return rank_neighbours(candidates, k)
+
+
 class KNearest:
     """Unweighted vote of the k nearest training customers (Euclidean, unscaled)."""
 
@@ -366,6 +366,68 @@ class KNearest:
         return m
 
 
+def _nearest_cells(centers: np.ndarray, cols: Sequence[str], n_probe: int):
+    cols = list(cols)
+
+    def run(batches):
+        for pdf in batches:
+            if len(pdf) == 0:
+                continue
+            X = pdf[cols].to_numpy(dtype=np.float64)
+            D = (X * X).sum(1)[:, None] - 2.0 * X @ centers.T + (centers * centers).sum(1)[None, :]
+            near = np.argsort(D, axis=1, kind="stable")[:, :n_probe]
+            out = pdf.copy()
+            out["cells"] = [list(map(int, r)) for r in near]
+            yield out
+
+    return run
+
+
+def approx_knn_predict(
+    train: DataFrame,
+    queries: DataFrame,
+    k: int = 6,
+    cols: Sequence[str] = CLASSIFIER_FEATURES,
+    cell_rows: int = 64,
+    n_probe: int = 4,
+    seed: int = 0,
+) -> DataFrame:
+    """k-nearest vote with an inverted-file search: each query looks only in its nearest cells.
+
+    Training rows are grouped into cells of about ``cell_rows`` rows by a
+    k-means of the training features; each query is compared with the rows
+    of its ``n_probe`` nearest cells only, through bounded block pairs within
+    each cell.  Neighbours outside those cells are missed, so predictions can
+    differ from the exact vote; the work per query is about
+    ``n_probe * cell_rows`` distances instead of the whole training set.
+    """
+    from .kmeans import fit_kmeans
+
+    cols = list(cols)
+    t = train.select("customer_id", F.col("label").cast("int").alias("label"), *cols)
+    n_train = t.count()
+    n_cells = max(1, int(np.ceil(n_train / cell_rows)))
+    vectors = t.select(F.array(*[F.col(c).cast("double") for c in cols]).alias("features"))
+    n_distinct = vectors.distinct().count()
+    n_cells = max(1, min(n_cells, n_distinct))
+    centers = fit_kmeans(vectors, n_cells, n_init=1, seed=seed, max_iter=20).centers
+    probe = min(n_probe, n_cells)
+    t_cells = t.mapInPandas(
+        _nearest_cells(centers, cols, 1), t.schema.simpleString()[:-1] + ",cells:array<int>>"
+    ).select("customer_id", "label", *cols, F.col("cells")[0].alias("cell"))
+    q = queries.select("customer_id", *cols)
+    q_cells = q.mapInPandas(
+        _nearest_cells(centers, cols, probe), q.schema.simpleString()[:-1] + ",cells:array<int>>"
+    ).select("customer_id", *cols, F.explode("cells").alias("cell"))
+    candidates = block_pairs(
+        q_cells, t_cells, "customer_id", "customer_id", _topk_pairs(cols, k), _NEIGHBOUR_SCHEMA, 2048, 2048, part="cell"
+    )
+    nb = rank_neighbours(candidates, k)
+    return queries.join(nb, "customer_id", "left").withColumn("prediction", vote(F.slice("neighbour_labels", 1, k))).drop(
+        "neighbour_labels"
+    )
+
+
 MODEL_CLASSES = {
     "linear_svm": LinearSVMOneVsOne,
     "logistic": Logistic,

@@ -1,12 +1,12 @@
 """Euclidean silhouette of a clustering, exact or on a seeded sample.
 
 Identical (cluster, vector) rows are first collapsed into weighted points.
-The points are cut into blocks of at most ``block_rows``; each block in turn
-is shipped to every task, which adds up, for each of its points, the weighted
-distances to that block's points per cluster.  No pair of rows is ever
-materialised, memory stays bounded by the block, and Spark sums the per-block
-partial sums.  The work is quadratic in the number of distinct points, as the
-definition requires; ``sampled_silhouette`` bounds it for very large inputs.
+The points are cut into blocks; each pair of blocks is one task, which adds
+up, for each point of the first block, the weighted distances to the second
+block's points per cluster.  No pair of rows is ever materialised, memory
+stays bounded by two blocks, and Spark sums the per-block partial sums.  The
+work is quadratic in the number of distinct points, as the definition
+requires; ``sampled_silhouette`` bounds it for very large inputs.
 """
 
 from __future__ import annotations
@@ -17,83 +17,71 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.numeric import seeded_uniform
+from .blocks import block_pairs
 
 _CHUNK = 1024
-
-
-def _distance_sums(block_x: np.ndarray, block_w: np.ndarray, block_c: np.ndarray, k_ids: np.ndarray):
-    def run(batches):
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            X = np.stack(pdf["x"].to_numpy()).astype(np.float64)
-            hs = pdf["_h"].to_numpy()
-            cl = pdf["_c"].to_numpy()
-            out_h, out_c, out_cj, out_s = [], [], [], []
-            for s in range(0, len(X), _CHUNK):
-                Xs = X[s : s + _CHUNK]
-                D = (Xs * Xs).sum(1)[:, None] - 2.0 * Xs @ block_x.T + (block_x * block_x).sum(1)[None, :]
-                D = np.sqrt(np.maximum(D, 0.0))
-                # Exact zero for identical vectors, whatever the rounding above.
-                same = (Xs[:, None, :] == block_x[None, :, :]).all(-1) if Xs.shape[1] <= 64 else None
-                if same is not None:
-                    D[same] = 0.0
-                for c in k_ids:
-                    mask = block_c == c
-                    if not mask.any():
-                        continue
-                    sums = D[:, mask] @ block_w[mask]
-                    out_h.append(hs[s : s + _CHUNK])
-                    out_c.append(cl[s : s + _CHUNK])
-                    out_cj.append(np.full(len(sums), c))
-                    out_s.append(sums)
-            if out_h:
-                yield pd.DataFrame(
-                    {
-                        "_h": np.concatenate(out_h).astype(np.int64),
-                        "_c": np.concatenate(out_c).astype(np.int32),
-                        "_cj": np.concatenate(out_cj).astype(np.int32),
-                        "_s": np.concatenate(out_s),
-                    }
-                )
-
-    return run
+_SUMS_SCHEMA = "_h long, _c int, _cj int, _s double"
+
+
+def _distance_sums(left, right):
+    """For a block of points and a block of weighted points: distance sums per point and cluster."""
+    X = np.stack(left["x"].to_numpy()).astype(np.float64)
+    hs = left["_h"].to_numpy()
+    cl = left["_c"].to_numpy()
+    B = np.stack(right["rx"].to_numpy()).astype(np.float64)
+    bw = right["w"].to_numpy(dtype=np.float64)
+    bc = right["_rc"].to_numpy()
+    clusters = np.unique(bc)
+    out_h, out_c, out_cj, out_s = [], [], [], []
+    bb = (B * B).sum(1)[None, :]
+    for s in range(0, len(X), _CHUNK):
+        Xs = X[s : s + _CHUNK]
+        D = np.sqrt(np.maximum((Xs * Xs).sum(1)[:, None] - 2.0 * Xs @ B.T + bb, 0.0))
+        # Identical vectors are at distance exactly 0, whatever the rounding above.
+        D[(Xs[:, None, :] == B[None, :, :]).all(-1)] = 0.0
+        for c in clusters:
+            mask = bc == c
+            out_h.append(hs[s : s + _CHUNK])
+            out_c.append(cl[s : s + _CHUNK])
+            out_cj.append(np.full(len(Xs), c))
+            out_s.append(D[:, mask] @ bw[mask])
+    return pd.DataFrame(
+        {
+            "_h": np.concatenate(out_h).astype(np.int64),
+            "_c": np.concatenate(out_c).astype(np.int32),
+            "_cj": np.concatenate(out_cj).astype(np.int32),
+            "_s": np.concatenate(out_s),
+        }
+    )
 
 
 def silhouette_values(
-    df: DataFrame, features: str = "features", cluster: str = "cluster", block_rows: int = 20000
+    df: DataFrame, features: str = "features", cluster: str = "cluster", block_rows: int = 2048
 ) -> DataFrame:
     """Adds ``silhouette`` to every row of ``df``.
 
     a = mean distance to the other members of the row's cluster, b = lowest
     mean distance to the members of another cluster, s = (b - a) / max(a, b);
-    0 for a cluster of one (and when a = b = 0).
+    0 for a cluster of one (and when a = b = 0).  Distance sums come from
+    block pairs of the distinct weighted points (see ``blocks.block_pairs``).
     """
-    spark = df.sparkSession
     pts = (
         df.groupBy(F.col(cluster).cast("int").alias("_c"), F.col(features).alias("x"))
         .agg(F.count(F.lit(1)).cast("double").alias("w"))
         .withColumn("_h", F.xxhash64("_c", "x"))
     )
-    pts = pts.cache()
-    sizes = {r["_c"]: r["n"] for r in pts.groupBy("_c").agg(F.sum("w").alias("n")).collect()}
-    k_ids = np.array(sorted(sizes), dtype=np.int32)
-    m = pts.count()
-    n_blocks = max(1, int(np.ceil(m / block_rows)))
-    partials = None
-    for b in range(n_blocks):
-        block = pts.where(F.pmod(F.col("_h"), F.lit(n_blocks)) == b).select("x", "w", "_c").collect()
-        if not block:
-            continue
-        bx = np.array([r["x"] for r in block], dtype=np.float64)
-        bw = np.array([r["w"] for r in block], dtype=np.float64)
-        bc = np.array([r["_c"] for r in block], dtype=np.int32)
-        part = pts.select("_h", "_c", "x").mapInPandas(
-            _distance_sums(bx, bw, bc, k_ids), "_h long, _c int, _cj int, _s double"
-        )
-        partials = part if partials is None else partials.unionByName(part)
-    size_df = spark.createDataFrame([(int(c), float(n)) for c, n in sizes.items()], "_cj int, _n double")
-    sums = partials.groupBy("_h", "_c", "_cj").agg(F.sum("_s").alias("_s")).join(F.broadcast(size_df), "_cj")
+    sizes = pts.groupBy(F.col("_c").alias("_cj")).agg(F.sum("w").alias("_n"))
+    partials = block_pairs(
+        pts.select("_h", "_c", "x"),
+        pts.select(F.col("_h").alias("_rh"), F.col("x").alias("rx"), "w", F.col("_c").alias("_rc")),
+        "_h",
+        "_rh",
+        _distance_sums,
+        _SUMS_SCHEMA,
+        block_rows, block_rows,
+    )
+    # One row per cluster: at most k rows.
+    sums = partials.groupBy("_h", "_c", "_cj").agg(F.sum("_s").alias("_s")).join(F.broadcast(sizes), "_cj")
     own = F.col("_cj") == F.col("_c")
     per_point = sums.groupBy("_h", "_c").agg(
         F.max(F.when(own, F.col("_s"))).alias("_own_sum"),
@@ -112,7 +100,7 @@ def silhouette_values(
     return keyed.join(per_point, ["_h", "_c"], "left").drop("_h", "_c")
 
 
-def mean_silhouette(df: DataFrame, features: str = "features", cluster: str = "cluster", block_rows: int = 20000) -> float:
+def mean_silhouette(df: DataFrame, features: str = "features", cluster: str = "cluster", block_rows: int = 2048) -> float:
     vals = silhouette_values(df.select(features, cluster), features, cluster, block_rows)
     return float(vals.agg(F.avg("silhouette")).first()[0] or 0.0)
 
