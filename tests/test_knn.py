@@ -59,6 +59,6 @@ def test_approximate_vote_mostly_agrees(data):
     train = df.where("customer_id < 'c0300'")
     test = df.where("customer_id >= 'c0300'")
     exact = brute(rows, {r[0] for r in rows if r[0] < "c0300"}, 6)
-    approx = {r["customer_id"]: r["prediction"] for r in M.approx_knn_predict(train, test, k=6, cell_rows=30).collect()}
+    approx = {r["customer_id"]: r["prediction"] for r in M.approx_knn_predict(train, test, k=6, cols=COLS, cell_rows=30).collect()}
     agree = np.mean([approx[c] == exact[c] for c in approx])
     assert len(approx) == 100 and agree >= 0.95
