@@ -11,7 +11,6 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from itertools import combinations
 
 import numpy as np
@@ -25,7 +24,7 @@ from pyspark.ml.classification import (
     RandomForestClassificationModel,
     RandomForestClassifier,
 )
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import Interaction, OneHotEncoder, VectorAssembler
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -71,47 +70,65 @@ def vote(labels: Column) -> Column:
 class LinearSVMOneVsOne:
     """One linear soft-margin SVM (hinge loss, C) per pair of training labels; prediction by vote.
 
-    Each pair model is Spark ML ``LinearSVC`` with ``regParam = 1 / (C * n_pair)``
-    (the same optimum as C-weighted hinge loss plus half the squared norm),
-    unscaled features and an intercept.  Pair models train concurrently.
+    All pair models train in one Spark ML ``LinearSVC`` fit.  Each training
+    row is repeated once per pair that holds its label (at most labels - 1
+    copies), and ``Interaction`` places its features, plus a constant
+    intercept feature, in that pair's own block of a sparse vector.  The
+    summed hinge loss and the squared norm both split by block, so with
+    ``regParam = 1 / (C * rows)`` the joint optimum is, block by block, the
+    optimum of C * hinge + half the squared norm for each pair: the libsvm
+    objective.  The intercept feature has a large constant value, so its
+    coefficient is all but unpenalised, as libsvm's bias is.  One fit reads
+    the data once per solver step for every pair, instead of once per pair.
     """
 
     name = "linear_svm"
+    INTERCEPT_SCALE = 1000.0
 
-    def __init__(self, cols: Sequence[str] = CLASSIFIER_FEATURES, C: float = 1.0, max_iter: int = 200, parallelism: int = 8):
+    def __init__(self, cols: Sequence[str] = CLASSIFIER_FEATURES, C: float = 1.0, max_iter: int = 300):
         self.cols = list(cols)
         self.C = C
         self.max_iter = max_iter
-        self.parallelism = parallelism
         self.pairs: list = []  # (a, b, coef, intercept)
+        self.single = None
 
     def fit(self, train: DataFrame):
-        data = assemble(train.select(*self.cols, "label"), self.cols).select("features", "label").cache()
-        counts = {r["label"]: r["n"] for r in data.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
-        labels = sorted(counts)
-
-        def fit_pair(pair):
-            a, b = pair
-            n_pair = counts[a] + counts[b]
-            subset = data.where(F.col("label").isin(a, b)).select(
-                "features", (F.col("label") == b).cast("double").alias("y")
-            )
-            model = LinearSVC(
-                featuresCol="features",
-                labelCol="y",
-                regParam=1.0 / (self.C * n_pair),
-                standardization=False,
-                fitIntercept=True,
-                maxIter=self.max_iter,
-                tol=1e-6,
-            ).fit(subset)
-            return a, b, model.coefficients.toArray().tolist(), float(model.intercept)
-
+        spark = train.sparkSession
+        base = train.select(*[F.col(c).cast("double").alias(c) for c in self.cols], F.col("label").cast("int").alias("label"))
+        # Distinct labels: one per segment.
+        labels = sorted(r["label"] for r in base.select("label").distinct().collect())
         pairs = list(combinations(labels, 2))
-        with ThreadPoolExecutor(max_workers=self.parallelism) as pool:
-            self.pairs = list(pool.map(fit_pair, pairs))
         self.single = labels[0] if len(labels) == 1 else None
+        if not pairs:
+            self.pairs = []
+            return self
+        # Pair membership: two rows per pair of labels, a few hundred at most.
+        members = [(a, i, 0.0) for i, (a, b) in enumerate(pairs)] + [(b, i, 1.0) for i, (a, b) in enumerate(pairs)]
+        member_df = spark.createDataFrame(members, "label int, pair int, y double")
+        expanded = base.join(F.broadcast(member_df), "label").withColumn("_bias", F.lit(self.INTERCEPT_SCALE))
+        expanded = OneHotEncoder(inputCols=["pair"], outputCols=["_pair_vec"], dropLast=False).fit(expanded).transform(
+            expanded
+        )
+        expanded = VectorAssembler(inputCols=[*self.cols, "_bias"], outputCol="_x", handleInvalid="keep").transform(expanded)
+        expanded = Interaction(inputCols=["_pair_vec", "_x"], outputCol="features").transform(expanded)
+        data = expanded.select("features", "y").cache()
+        n_rows = data.count()
+        model = LinearSVC(
+            featuresCol="features",
+            labelCol="y",
+            regParam=1.0 / (self.C * n_rows),
+            standardization=False,
+            fitIntercept=False,
+            maxIter=self.max_iter,
+            tol=1e-6,
+        ).fit(data)
         data.unpersist()
+        w = model.coefficients.toArray()
+        width = len(self.cols) + 1
+        self.pairs = []
+        for i, (a, b) in enumerate(pairs):
+            block = w[i * width : (i + 1) * width]
+            self.pairs.append((a, b, block[:-1].tolist(), float(block[-1] * self.INTERCEPT_SCALE)))
         return self
 
     def prediction(self) -> Column:
