@@ -11,6 +11,7 @@ from ..columns import CATEGORY_COLUMNS, CLUSTER_FEATURES
 from ..operators import customers as CU
 from ..operators import segments as S
 from ..operators.linalg import fit_pca, project, variance_table
+from ..operators.silhouette import silhouette_values
 from .pipeline import pipeline_for
 
 Z_COLUMNS = tuple(f"z_{c}" for c in CLUSTER_FEATURES)
@@ -97,3 +98,28 @@ def segment_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Segments dominated by one category first, then the rest by spend."""
     return S.order_segments(segment_profiles(spark, data_dir))
+
+
+def segment_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the customer segments separate: exact mean Euclidean silhouette on the z-scores.
+
+    One row: number of segments and customers, k-means inertia and the mean
+    silhouette over all customers.  The distance sums run as bounded block
+    pairs of distinct vectors, so the work is quadratic in distinct
+    customers but no task holds more than two blocks.
+    """
+    p = pipeline_for(spark, data_dir)
+    assigned = _z_vectors(p).join(p.segments(), "customer_id")
+    values = silhouette_values(assigned, "features", "segment")
+    fit = p.report("segments") or {}
+    return values.agg(
+        F.countDistinct("segment").cast("int").alias("n_segments"),
+        F.count(F.lit(1)).alias("n_customers"),
+        F.avg("silhouette").alias("silhouette"),
+    ).select(
+        "n_segments",
+        "n_customers",
+        F.lit(fit.get("inertia")).cast("double").alias("inertia"),
+        F.coalesce("silhouette", F.lit(0.0)).alias("silhouette"),
+        F.lit("euclidean").alias("metric"),
+    )

@@ -213,9 +213,7 @@ class InvoicePipeline:
         def build():
             s = self.settings
             assigned, fit = S.segment_customers(self.zscores(), k=s.segment_k, n_init=s.segment_n_init, seed=s.seed)
-            assigned = assigned.cache()
-            sil = mean_silhouette(assigned, "features", "segment") if fit.centers.shape[0] > 1 else 0.0
-            self.ws.put_report("segments", self._key(), {"inertia": fit.inertia, "silhouette": sil, "k": fit.centers.shape[0]})
+            self.ws.put_report("segments", self._key(), {"inertia": fit.inertia, "k": int(fit.centers.shape[0])})
             return assigned.select("customer_id", "segment")
 
         return self._table("segments", build)
