@@ -70,30 +70,34 @@ def _batches(batches):
             yield X[s : s + _CHUNK], w[s : s + _CHUNK], h[s : s + _CHUNK]
 
 
-def _lloyd_step(centers: np.ndarray, active: np.ndarray):
-    """Per task: weights, inertia and coordinate sums per (restart, cluster)."""
-    R, k, d = centers.shape
+def _lloyd_step(centers: np.ndarray, ks: np.ndarray, active: np.ndarray):
+    """Per task: weights, inertia and coordinate sums per (restart, cluster).
+
+    Restart ``r`` has ``ks[r]`` clusters: the first ``ks[r]`` rows of ``centers[r]``.
+    """
+    R, kmax, d = centers.shape
 
     def run(batches):
-        sums = np.zeros((R, k, d))
-        cnt = np.zeros((R, k))
+        sums = np.zeros((R, kmax, d))
+        cnt = np.zeros((R, kmax))
         inertia = np.zeros(R)
         seen = False
         for X, w, _ in _batches(batches):
             seen = True
             for r in active:
-                D = _sq_dist(X, centers[r])
+                k = int(ks[r])
+                D = _sq_dist(X, centers[r, :k])
                 a = D.argmin(1)
-                cnt[r] += np.bincount(a, weights=w, minlength=k)
+                cnt[r, :k] += np.bincount(a, weights=w, minlength=k)
                 inertia[r] += float((w * D[np.arange(len(a)), a]).sum())
                 onehot = np.zeros((len(a), k))
                 onehot[np.arange(len(a)), a] = w
-                sums[r] += onehot.T @ X
+                sums[r, :k] += onehot.T @ X
         if not seen:
             return
         rr, cc, jj, vv = [], [], [], []
         for r in active:
-            for c in range(k):
+            for c in range(int(ks[r])):
                 rr.append(np.full(d + 1, r))
                 cc.append(np.full(d + 1, c))
                 jj.append(np.arange(-1, d))
@@ -114,8 +118,11 @@ def _lloyd_step(centers: np.ndarray, active: np.ndarray):
     return run
 
 
-def _pick(centers: np.ndarray, step: int, seed: int, restarts: range):
-    """Per task: the best k-means++ candidate of each restart."""
+def _pick(centers: np.ndarray, step: int, seeds: np.ndarray, restarts, local: np.ndarray):
+    """Per task: the best k-means++ candidate of each restart.
+
+    Restart ``r`` draws its numbers from ``seeds[r]`` and its index ``local[r]``.
+    """
 
     def run(batches):
         best_key = {r: -np.inf for r in restarts}
@@ -126,7 +133,7 @@ def _pick(centers: np.ndarray, step: int, seed: int, restarts: range):
                     weight = w
                 else:
                     weight = w * _sq_dist(X, centers[r, :step]).min(1)
-                u = _uniform(h, _salt(seed, r, step))
+                u = _uniform(h, _salt(int(seeds[r]), int(local[r]), step))
                 with np.errstate(divide="ignore"):
                     key = np.where(weight > 0, np.log(u) / np.where(weight > 0, weight, 1.0), -np.inf)
                 if not np.isfinite(key).any():
@@ -153,10 +160,10 @@ class KMeansFit:
     inertias: list
 
 
-def _collect_step(points: DataFrame, centers: np.ndarray, active: np.ndarray):
+def _collect_step(points: DataFrame, centers: np.ndarray, ks: np.ndarray, active: np.ndarray):
     R, k, d = centers.shape
     rows = (
-        points.mapInPandas(_lloyd_step(centers, active), "r int, c int, j int, v double")
+        points.mapInPandas(_lloyd_step(centers, ks, active), "r int, c int, j int, v double")
         .groupBy("r", "c", "j")
         .agg(F.sum("v").alias("v"))
         .collect()
@@ -190,17 +197,41 @@ def fit_kmeans(
     centre.  A run stops when its centres move less than ``tol`` times the
     mean feature variance (squared), or after ``max_iter`` steps.
     """
+    return fit_kmeans_sweep(df, [k], n_init, seed, max_iter, tol, features)[k]
+
+
+def fit_kmeans_sweep(
+    df: DataFrame,
+    ks,
+    n_init: int = 10,
+    seed: int = 0,
+    max_iter: int = 300,
+    tol: float = 1e-4,
+    features: str = "features",
+) -> dict:
+    """``fit_kmeans`` for several cluster counts at once: {k: best fit of n_init restarts}.
+
+    The restarts of every k advance together, so each k-means++ pick and
+    each Lloyd step is one pass over the data for all k.
+    """
+    ks = [int(k) for k in ks]
     points = weighted_points(df, features).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         first = points.select("x").first()
         if first is None:
             raise ValueError("no rows to cluster")
         d = len(first["x"])
-        R = int(n_init)
-        centers = np.zeros((R, k, d))
-        for step in range(k):
+        n_init = int(n_init)
+        R = n_init * len(ks)
+        k_of = np.repeat(np.array(ks, dtype=int), n_init)
+        local = np.tile(np.arange(n_init), len(ks))
+        seeds = np.full(R, int(seed))
+        kmax = max(ks)
+        centers = np.zeros((R, kmax, d))
+        for step in range(kmax):
+            picking = [r for r in range(R) if k_of[r] > step]
             picked = (
-                points.mapInPandas(_pick(centers, step, seed, range(R)), "r int, key double, x array<double>")
+                points.mapInPandas(_pick(centers, step, seeds, picking, local), "r int, key double, x array<double>")
                 .groupBy("r")
                 .agg(F.max_by("x", "key").alias("x"))
                 .collect()
@@ -222,21 +253,27 @@ def fit_kmeans(
         for _ in range(max_iter):
             if len(active) == 0:
                 break
-            sums, cnt, _ = _collect_step(points, centers, active)
+            sums, cnt, _ = _collect_step(points, centers, k_of, active)
             still = []
             for r in active:
-                new = centers[r].copy()
-                filled = cnt[r] > 0
-                new[filled] = sums[r][filled] / cnt[r][filled][:, None]
-                shift = float(((new - centers[r]) ** 2).sum())
-                centers[r] = new
+                kr = k_of[r]
+                new = centers[r, :kr].copy()
+                filled = cnt[r, :kr] > 0
+                new[filled] = sums[r, :kr][filled] / cnt[r, :kr][filled][:, None]
+                shift = float(((new - centers[r, :kr]) ** 2).sum())
+                centers[r, :kr] = new
                 n_iter[r] += 1
                 if shift > threshold:
                     still.append(r)
             active = np.array(still, dtype=int)
-        _, _, inertia = _collect_step(points, centers, np.arange(R))
-        best = int(np.argmin(inertia))
-        return KMeansFit(centers[best].copy(), float(inertia[best]), int(n_iter[best]), best, inertia.tolist())
+        _, _, inertia = _collect_step(points, centers, k_of, np.arange(R))
+        fits = {}
+        for i, k in enumerate(ks):
+            block = slice(i * n_init, (i + 1) * n_init)
+            best = int(np.argmin(inertia[block]))
+            r = i * n_init + best
+            fits[k] = KMeansFit(centers[r, :k].copy(), float(inertia[r]), int(n_iter[r]), best, inertia[block].tolist())
+        return fits
     finally:
         points.unpersist()
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ..columns import CATEGORY_KEYWORD_STOP_WORDS
 from ..operators import keywords as K
 from ..operators import products as P
-from ..operators.kmeans import fit_kmeans, nearest_center
+from ..operators.kmeans import fit_kmeans_sweep, nearest_center
 from ..operators.linalg import fit_pca, project, variance_table
 from ..operators.silhouette import mean_silhouette, sampled_silhouette, silhouette_values
 from .pipeline import CLEAN_LINES_SQL, KEYWORDS_SQL, NET_LINES_SQL, pipeline_for
@@ -99,8 +99,9 @@ def product_kmeans_sweep(spark: SparkSession, data_dir: str, ks=range(3, 10), n_
         vectors = p.product_vectors().cache()
         n = vectors.count()
         rows = []
+        fits = fit_kmeans_sweep(vectors, ks, n_init=n_init, seed=p.settings.seed)
         for k in ks:
-            fit = fit_kmeans(vectors, k, n_init=n_init, seed=p.settings.seed)
+            fit = fits[int(k)]
             assigned = vectors.withColumn("cluster", nearest_center("features", fit.centers))
             rows.append((int(k), fit.inertia, mean_silhouette(assigned, "features", "cluster"), int(n)))
         vectors.unpersist()
