@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tillroll.operators.kmeans import fit_kmeans, nearest_center, relabel_by_size
 from tillroll.operators.linalg import fit_pca, project
 from tillroll.operators.segments import standardize
-from tillroll.operators.silhouette import mean_silhouette, sampled_silhouette, silhouette_values
+from tillroll.operators.silhouette import mean_silhouette, mean_silhouettes, sampled_silhouette, silhouette_values
 
 SIX = [(0, [0.0, 0.0], 0), (1, [0.0, 1.0], 0), (2, [4.0, 0.0], 1), (3, [4.0, 1.0], 1), (4, [10.0, 0.0], 2), (5, [10.0, 1.0], 2)]
 
@@ -25,6 +26,35 @@ def test_silhouette_values(six):
     assert mean_silhouette(six, block_rows=2) == pytest.approx(0.780684, abs=1e-6)
 
 
+def _brute_mean_silhouette(X, lab):
+    D = np.sqrt(((X[:, None, :] - X[None, :, :]) ** 2).sum(-1))
+    s = np.zeros(len(X))
+    for i in range(len(X)):
+        own = lab == lab[i]
+        if own.sum() <= 1 or len(set(lab)) < 2:
+            continue
+        a = D[i, own].sum() / (own.sum() - 1)
+        b = min(D[i, lab == c].mean() for c in set(lab) if c != lab[i])
+        s[i] = 0.0 if max(a, b) == 0 else (b - a) / max(a, b)
+    return s.mean()
+
+
+def test_mean_silhouettes_of_several_labelings(spark):
+    rng = np.random.default_rng(11)
+    X = rng.integers(0, 4, size=(60, 3)).astype(float)  # small grid: many repeated vectors
+    labelings = {
+        "by_first": X[:, 0].astype(int),
+        "by_sum": (X.sum(1) > 4).astype(int),
+        "singletons_too": np.where(X[:, 1] == 3, np.arange(60) + 10, X[:, 2]).astype(int),
+    }
+    rows = [(X[i].tolist(), *[int(v[i]) for v in labelings.values()]) for i in range(len(X))]
+    df = spark.createDataFrame(rows, "features array<double>, " + ", ".join(f"{c} int" for c in labelings))
+    got = mean_silhouettes(df, "features", list(labelings), block_rows=7)
+    for value, (name, lab) in zip(got, labelings.items()):
+        assert value == pytest.approx(_brute_mean_silhouette(X, lab), abs=1e-9), name
+        assert value == pytest.approx(mean_silhouette(df.select("features", F.col(name).alias("cluster"))), abs=1e-9)
+
+
 def test_silhouette_singleton_is_zero(spark):
     df = spark.createDataFrame([(0, [0.0], 0), (1, [5.0], 1), (2, [5.5], 1)], "id long, features array<double>, cluster int")
     assert {r["id"]: r["silhouette"] for r in silhouette_values(df).collect()}[0] == 0.0

@@ -105,6 +105,105 @@ def mean_silhouette(df: DataFrame, features: str = "features", cluster: str = "c
     return float(vals.agg(F.avg("silhouette")).first()[0] or 0.0)
 
 
+_MULTI_SCHEMA = "_h long, _lw double, _j int, _c int, _cj int, _s double"
+
+
+def _distance_sums_multi(left, right):
+    """Like ``_distance_sums``, for several labelings of the same points at once.
+
+    The distances of a block pair are computed once; each labeling ``j`` then
+    only adds them up per cluster of its own labels.
+    """
+    X = np.stack(left["x"].to_numpy()).astype(np.float64)
+    hs = left["_h"].to_numpy()
+    lw = left["w"].to_numpy(dtype=np.float64)
+    LL = np.stack(left["_l"].to_numpy()).astype(np.int64)
+    B = np.stack(right["rx"].to_numpy()).astype(np.float64)
+    bw = right["rw"].to_numpy(dtype=np.float64)
+    RL = np.stack(right["_rl"].to_numpy()).astype(np.int64)
+    bb = (B * B).sum(1)[None, :]
+    weights = []
+    for j in range(RL.shape[1]):
+        labels, inv = np.unique(RL[:, j], return_inverse=True)
+        W = np.zeros((len(B), len(labels)))
+        W[np.arange(len(B)), inv] = bw
+        weights.append((labels, W))
+    cols = {"_h": [], "_lw": [], "_j": [], "_c": [], "_cj": [], "_s": []}
+    for s in range(0, len(X), _CHUNK):
+        Xs = X[s : s + _CHUNK]
+        n = len(Xs)
+        D = np.sqrt(np.maximum((Xs * Xs).sum(1)[:, None] - 2.0 * Xs @ B.T + bb, 0.0))
+        D[(Xs[:, None, :] == B[None, :, :]).all(-1)] = 0.0
+        for j, (labels, W) in enumerate(weights):
+            S = D @ W
+            m = len(labels)
+            cols["_h"].append(np.repeat(hs[s : s + n], m))
+            cols["_lw"].append(np.repeat(lw[s : s + n], m))
+            cols["_j"].append(np.full(n * m, j))
+            cols["_c"].append(np.repeat(LL[s : s + n, j], m))
+            cols["_cj"].append(np.tile(labels, n))
+            cols["_s"].append(S.reshape(-1))
+    return pd.DataFrame(
+        {
+            "_h": np.concatenate(cols["_h"]).astype(np.int64),
+            "_lw": np.concatenate(cols["_lw"]).astype(np.float64),
+            "_j": np.concatenate(cols["_j"]).astype(np.int32),
+            "_c": np.concatenate(cols["_c"]).astype(np.int32),
+            "_cj": np.concatenate(cols["_cj"]).astype(np.int32),
+            "_s": np.concatenate(cols["_s"]),
+        }
+    )
+
+
+def mean_silhouettes(df: DataFrame, features: str, clusters, block_rows: int = 2048) -> list:
+    """Mean Euclidean silhouette of several clusterings of the same rows, in one pass.
+
+    ``clusters`` names integer label columns, one per clustering (for example
+    k-means for several k).  Every block pair of distinct points is visited
+    once for all of them.  Returns the means in the order of ``clusters``.
+    """
+    clusters = list(clusters)
+    labels = F.array(*[F.col(c).cast("int") for c in clusters])
+    pts = (
+        df.groupBy(F.col(features).alias("x"), labels.alias("_l"))
+        .agg(F.count(F.lit(1)).cast("double").alias("w"))
+        .withColumn("_h", F.xxhash64("x", "_l"))
+    )
+    # One row per (clustering, cluster): the sum of all k.
+    sizes = pts.select(F.posexplode("_l").alias("_j", "_cj"), "w").groupBy("_j", "_cj").agg(F.sum("w").alias("_n"))
+    partials = block_pairs(
+        pts.select("_h", "x", "w", "_l"),
+        pts.select(F.col("_h").alias("_rh"), F.col("x").alias("rx"), F.col("w").alias("rw"), F.col("_l").alias("_rl")),
+        "_h",
+        "_rh",
+        _distance_sums_multi,
+        _MULTI_SCHEMA,
+        block_rows,
+        block_rows,
+    )
+    sums = (
+        partials.groupBy("_h", "_lw", "_j", "_c", "_cj")
+        .agg(F.sum("_s").alias("_s"))
+        .join(F.broadcast(sizes), ["_j", "_cj"])
+    )
+    own = F.col("_cj") == F.col("_c")
+    per_point = sums.groupBy("_h", "_lw", "_j").agg(
+        F.max(F.when(own, F.col("_s"))).alias("_own_sum"),
+        F.max(F.when(own, F.col("_n"))).alias("_own_n"),
+        F.min(F.when(~own, F.col("_s") / F.col("_n"))).alias("_b"),
+    )
+    a = F.col("_own_sum") / (F.col("_own_n") - 1)
+    b = F.col("_b")
+    sil = (
+        F.when((F.col("_own_n") <= 1) | b.isNull(), F.lit(0.0))
+        .when(F.greatest(a, b) == 0, F.lit(0.0))
+        .otherwise((b - a) / F.greatest(a, b))
+    )
+    means = per_point.groupBy("_j").agg((F.sum(sil * F.col("_lw")) / F.sum("_lw")).alias("m")).collect()
+    got = {r["_j"]: float(r["m"] or 0.0) for r in means}
+    return [got.get(j, 0.0) for j in range(len(clusters))]
+
+
 def seeded_sample(df: DataFrame, key: str, sample_size: int, seed: int) -> DataFrame:
     """Up to ``sample_size`` rows chosen by a seeded hash of ``key`` (a top-n, not a full sort)."""
     return df.withColumn("_u", seeded_uniform(F.col(key), seed)).orderBy("_u", key).limit(sample_size).drop("_u")

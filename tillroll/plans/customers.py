@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from itertools import combinations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..columns import CATEGORY_COLUMNS, CLUSTER_FEATURES
 from ..operators import customers as CU
 from ..operators import segments as S
+from ..operators.kmeans import fit_kmeans_sweep, nearest_center
 from ..operators.linalg import fit_pca, project, variance_table
-from ..operators.silhouette import silhouette_values
+from ..operators.silhouette import mean_silhouettes, silhouette_values
 from .pipeline import pipeline_for
 
 Z_COLUMNS = tuple(f"z_{c}" for c in CLUSTER_FEATURES)
@@ -123,3 +124,47 @@ def segment_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce("silhouette", F.lit(0.0)).alias("silhouette"),
         F.lit("euclidean").alias("metric"),
     )
+
+
+def segment_silhouette_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silhouette of each customer within its segment and its rank there (silhouette plot data).
+
+    Ranks run from the worst-placed customer of a segment (lowest silhouette,
+    ties by customer id) upwards, so each segment's values form one bar of
+    the plot.
+    """
+    p = pipeline_for(spark, data_dir)
+    assigned = _z_vectors(p).join(p.segments(), "customer_id")
+    values = silhouette_values(assigned, "features", "segment")
+    pos = F.row_number().over(Window.partitionBy("segment").orderBy("silhouette", "customer_id"))
+    return values.select(
+        "customer_id", F.col("segment").cast("int").alias("segment"), "silhouette", pos.cast("int").alias("position")
+    )
+
+
+def segment_k_sweep(spark: SparkSession, data_dir: str, ks=range(3, 16), n_init: int = 30) -> DataFrame:
+    """Inertia and exact Euclidean silhouette of k-means on the z-scores for each number of segments.
+
+    This is the evidence for the number of segments: the count with the best
+    silhouette.  All restarts of all k advance in the same passes over the
+    distinct customer vectors.  A k above the number of distinct vectors has
+    no clustering and gets no row.
+    """
+    p = pipeline_for(spark, data_dir)
+
+    def build():
+        vectors = _z_vectors(p).cache()
+        n = vectors.count()
+        n_distinct = vectors.select("features").distinct().count()
+        usable = [int(k) for k in ks if 1 < int(k) <= n_distinct]
+        rows = []
+        if usable:
+            fits = fit_kmeans_sweep(vectors, usable, n_init=n_init, seed=p.settings.seed)
+            labels = [nearest_center("features", fits[k].centers).alias(f"c{k}") for k in usable]
+            sils = mean_silhouettes(vectors.select("features", *labels), "features", [f"c{k}" for k in usable])
+            for k, sil in zip(usable, sils):
+                rows.append((k, fits[k].inertia, sil, int(n)))
+        vectors.unpersist()
+        return spark.createDataFrame(rows, "k int, inertia double, silhouette double, n_customers bigint")
+
+    return p._table("segment_k_sweep", build, list(ks), n_init)

@@ -11,7 +11,7 @@ from ..operators import keywords as K
 from ..operators import products as P
 from ..operators.kmeans import fit_kmeans_sweep, nearest_center
 from ..operators.linalg import fit_pca, project, variance_table
-from ..operators.silhouette import mean_silhouette, sampled_silhouette, silhouette_values
+from ..operators.silhouette import mean_silhouettes, sampled_silhouette, silhouette_values
 from .pipeline import CLEAN_LINES_SQL, KEYWORDS_SQL, NET_LINES_SQL, pipeline_for
 
 
@@ -100,10 +100,10 @@ def product_kmeans_sweep(spark: SparkSession, data_dir: str, ks=range(3, 10), n_
         n = vectors.count()
         rows = []
         fits = fit_kmeans_sweep(vectors, ks, n_init=n_init, seed=p.settings.seed)
-        for k in ks:
-            fit = fits[int(k)]
-            assigned = vectors.withColumn("cluster", nearest_center("features", fit.centers))
-            rows.append((int(k), fit.inertia, mean_silhouette(assigned, "features", "cluster"), int(n)))
+        labels = [nearest_center("features", fits[int(k)].centers).alias(f"c{int(k)}") for k in ks]
+        sils = mean_silhouettes(vectors.select("features", *labels), "features", [f"c{int(k)}" for k in ks])
+        for k, sil in zip(ks, sils):
+            rows.append((int(k), fits[int(k)].inertia, sil, int(n)))
         vectors.unpersist()
         return spark.createDataFrame(rows, "k int, inertia double, silhouette double, n_products bigint")
 
