@@ -162,23 +162,23 @@ class KMeansFit:
 
 def _collect_step(points: DataFrame, centers: np.ndarray, ks: np.ndarray, active: np.ndarray):
     R, k, d = centers.shape
-    rows = (
+    # Restarts x clusters x (d + 1) sums: read as Arrow columns, not row objects.
+    table = (
         points.mapInPandas(_lloyd_step(centers, ks, active), "r int, c int, j int, v double")
         .groupBy("r", "c", "j")
         .agg(F.sum("v").alias("v"))
-        .collect()
+        .toArrow()
     )
+    r, c, j, v = (table.column(name).to_numpy() for name in ("r", "c", "j", "v"))
     sums = np.zeros((R, k, d))
     cnt = np.zeros((R, k))
     inertia = np.zeros(R)
-    for row in rows:
-        r, c, j, v = row["r"], row["c"], row["j"], row["v"]
-        if j == -2:
-            inertia[r] = v
-        elif j == -1:
-            cnt[r, c] = v
-        else:
-            sums[r, c, j] = v
+    tot = j == -2
+    inertia[r[tot]] = v[tot]
+    size = j == -1
+    cnt[r[size], c[size]] = v[size]
+    coord = j >= 0
+    sums[r[coord], c[coord], j[coord]] = v[coord]
     return sums, cnt, inertia
 
 
