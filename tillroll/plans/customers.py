@@ -167,4 +167,4 @@ def segment_k_sweep(spark: SparkSession, data_dir: str, ks=range(3, 16), n_init:
         vectors.unpersist()
         return spark.createDataFrame(rows, "k int, inertia double, silhouette double, n_customers bigint")
 
-    return p._table("segment_k_sweep", build, list(ks), n_init)
+    return p._table("segment_k_sweep", build, list(ks), n_init).orderBy("k")

@@ -107,7 +107,7 @@ def product_kmeans_sweep(spark: SparkSession, data_dir: str, ks=range(3, 10), n_
         vectors.unpersist()
         return spark.createDataFrame(rows, "k int, inertia double, silhouette double, n_products bigint")
 
-    return p._table("product_kmeans_sweep", build, list(ks), n_init)
+    return p._table("product_kmeans_sweep", build, list(ks), n_init).orderBy("k")
 
 
 def categorize_products(spark: SparkSession, data_dir: str) -> DataFrame:
