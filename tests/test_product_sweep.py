@@ -9,8 +9,9 @@ from tillroll.operators.silhouette import mean_silhouette
 from tillroll.plans import products as P
 
 
-def test_product_kmeans_sweep_agrees_with_single_fits(spark, data_root):
-    data_dir = f"{data_root}/sf0.001"
+@pytest.mark.parametrize("folder", ["odd", "sf0.001"])
+def test_product_kmeans_sweep_agrees_with_single_fits(spark, data_root, folder):
+    data_dir = f"{data_root}/{folder}"
     vectors = P.product_vectors(spark, data_dir).select("features")
     sweep = P.product_kmeans_sweep(spark, data_dir, ks=[3, 4], n_init=3).collect()
     assert [r["k"] for r in sweep] == [3, 4]

@@ -72,10 +72,11 @@ def test_segment_silhouette_profile_matches_brute_force(spark, data_root, folder
         assert vals == sorted(vals)
 
 
-def test_segment_k_sweep_agrees_with_single_fits(spark, data_root):
+@pytest.mark.parametrize("folder", ["odd", "sf0.001"])
+def test_segment_k_sweep_agrees_with_single_fits(spark, data_root, folder):
     from tillroll.operators.kmeans import fit_kmeans, nearest_center
 
-    data_dir = f"{data_root}/sf0.001"
+    data_dir = f"{data_root}/{folder}"
     z = C.standardize_customer_features(spark, data_dir)
     zc = [c for c in z.columns if c.startswith("z_")]
     vectors = z.select("customer_id", F.array(*zc).alias("features"))
