@@ -30,7 +30,7 @@ def text_size(text: Column) -> Column:
 def text_quality(text: Column) -> Column:
     """Quality level from 1 to ``LEVELS``: the share of characters that are letters or white space."""
     odd = F.length(F.regexp_replace(text, r"[\p{L}\s]+", ""))
-    return F.greatest(F.coalesce(F.ceil(LEVELS * (1 - odd / F.length(text))), F.lit(1)), F.lit(1)).cast("int")
+    return F.greatest(F.coalesce(F.ceil(LEVELS * (1 - F.try_divide(odd, F.length(text)))), F.lit(1)), F.lit(1)).cast("int")
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_repeats: int = MAX_REPEATS) -> DataFrame:

@@ -80,7 +80,8 @@ def _lookups(codes: DataFrame) -> DataFrame:
 def link_fingerprints(codes: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     """Pairs (``a``, ``b``) of distinct fingerprints at most ``max_bits`` (up to 3) bits apart.
 
-    ``codes`` has one row per distinct fingerprint, column ``code``.
+    ``codes`` has one row per distinct fingerprint, column ``code``.  A pair
+    that is close in both halves appears twice.
     """
     if not 0 <= max_bits <= 3:
         raise ValueError("two halves with balls of radius one find distances up to 3")

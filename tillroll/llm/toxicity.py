@@ -73,24 +73,25 @@ class SentenceModel:
 def fit_sentences(texts: list[str], labels: list[int], rounds: int = 120, decay: float = 2e-4) -> SentenceModel:
     """Fit sentence scores to document labels by noisy-or likelihood (Adam, all documents per step)."""
     truth = np.asarray(labels, dtype=float)
-    documents = [[set(WORD.findall(s.lower())) for s in SENTENCE.findall(text)] for text in texts]
-    of_word: dict[str, list[str]] = {}
     seen = {0: Counter(), 1: Counter()}
-    for sentences, label in zip(documents, labels, strict=True):
-        words = set().union(*sentences)
-        of_word.update((w, word_features(w)) for w in words if w not in of_word)
-        seen[label].update({f for w in words for f in of_word[w]})
+    for text, label in zip(texts, labels, strict=True):
+        seen[label].update({f for w in set(WORD.findall(text.lower())) for f in word_features(w)})
     # Most sentences are clean, so only features that are more frequent in toxic documents carry evidence.
     odds = 2 * truth.sum() / max(1, len(texts) - truth.sum())
     telling = sorted(f for f, n in seen[1].items() if n + seen[0][f] >= 3 and n > odds * seen[0][f])
     index = {f: i for i, f in enumerate(telling)}
-    known = {w: ids for w, features in of_word.items() if (ids := [index[f] for f in features if f in index])}
+    seen.clear()
+    known: dict[str, list[int]] = {}
     owner, at, word = array("q"), array("q"), array("q")
-    for d, sentences in enumerate(documents):
-        for s in sentences:
-            for w in known.keys() & s:
-                word.extend(known[w])
-                at.extend([len(owner)] * len(known[w]))
+    for d, text in enumerate(texts):
+        for sentence in SENTENCE.findall(text):
+            for w in set(WORD.findall(sentence.lower())):
+                ids = known.get(w)
+                if ids is None:
+                    ids = known[w] = [index[f] for f in word_features(w) if f in index]
+                if ids:
+                    word.extend(ids)
+                    at.extend([len(owner)] * len(ids))
             owner.append(d)
     owner, at, word = (np.frombuffer(x, dtype=np.int64) if len(x) else np.zeros(0, np.int64) for x in (owner, at, word))
     weights, base = np.zeros(len(index) + 1), -7.0
