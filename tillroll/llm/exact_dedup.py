@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.rows import documents_of, first_row, numbered, written
+from tillroll.llm.rows import documents_without, first_row, numbered, written
 
 BUCKETS = 64
 
@@ -104,4 +104,6 @@ def drop_exact_duplicates(
     rows = numbered(
         docs, {"id": F.col(id_column), "digest": text_digest(F.col(text_column))}, "digest_documents", keep_documents=True
     )
-    return documents_of(rows, index.add(rows).where("keep_row IS NOT NULL").select(F.col("keep_row").alias("row")))
+    groups = index.add(rows)
+    dropped = rows.select("row", "digest").join(groups, "digest").where("keep_row IS NULL OR row <> keep_row")
+    return documents_without(rows, dropped)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.rows import documents_of, numbered, written
+from tillroll.llm.rows import numbered, written
 
 MAX_REPEATS = 3
 WEIGHTS = (5, 2, 1)

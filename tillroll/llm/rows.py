@@ -31,9 +31,17 @@ def numbered(docs: DataFrame, computed: dict[str, Column], name: str, keep_docum
     return written(docs.sparkSession, name, docs.select(F.monotonically_increasing_id().alias("row"), *columns, *whole))
 
 
-def documents_of(rows: DataFrame, keep: DataFrame) -> DataFrame:
-    """The original documents of those ``rows`` whose number is in ``keep.row``."""
-    return rows.select("row", "document").join(keep.select("row"), "row", "left_semi").select("document.*")
+def documents_without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The original documents of ``rows``, without those whose number is in ``dropped.row``.
+
+    One bit per dropped row, in masks of 64 rows, keeps the list so short that
+    Spark can usually send it to the documents instead of shuffling them.
+    """
+    mask = F.expr("bit_or(shiftleft(1L, cast(row & 63 as int)))").alias("mask")
+    masks = dropped.groupBy(F.shiftrightunsigned("row", 6).alias("block")).agg(mask)
+    masks = written(rows.sparkSession, "dropped_rows", masks)
+    marked = rows.select("row", "document").join(masks, F.shiftrightunsigned("row", 6) == F.col("block"), "left")
+    return marked.where("mask IS NULL OR getbit(mask, cast(row & 63 as int)) = 0").select("document.*")
 
 
 def first_row() -> Column:

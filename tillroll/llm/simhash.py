@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.components import connected_components
-from tillroll.llm.rows import documents_of, first_row, numbered, written
+from tillroll.llm.rows import documents_without, first_row, numbered, written
 
 HASH_SEED = 42
 MAX_BITS = 3
@@ -132,4 +132,5 @@ def drop_near_duplicates(
         "simhash_documents",
         keep_documents=True,
     )
-    return documents_of(rows, _grouped(rows, max_bits).select(F.col("first.row").alias("row")))
+    groups = _grouped(rows, max_bits)
+    return documents_without(rows, rows.select("row", "code").join(groups, "code").where("row <> first.row"))
