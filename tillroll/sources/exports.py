@@ -25,12 +25,13 @@ EXPORT_HEADER = "InvoiceNo,StockCode,Description,Quantity,InvoiceDate,UnitPrice,
 EXPORT_FIELDS = ("invoice_no", "stock_code", "description", "quantity", "invoice_date", "unit_price", "customer_id", "country")
 
 # One RFC 4180 field: quoted (doubled quotes inside) or a run without commas and quotes.
-_FIELD = r'(?:"(?:[^"]|"")*"|[^,"]*)'
-_RECORD = rf"^{_FIELD}(?:,{_FIELD})*$"
+# Possessive repeats never step back, so a field may be of any length.
+_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^,"]*+)'
+_RECORD = rf"^{_FIELD}(?:,{_FIELD})*+$"
 # A field with the comma before it; the record gets a leading comma so every
 # field, empty ones included, is found by a match that consumes its comma.
 _FIELD_AT = rf",({_FIELD})"
-_INTEGER = r"^[+-]?\d{1,18}$"
+_INTEGER = r"^[+-]?\d+$"
 _NUMBER = r"^[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?$"
 
 
@@ -60,6 +61,7 @@ def parse_records(records: DataFrame) -> DataFrame:
     reason = (
         F.when(F.col("n_fields").isNull() | (F.col("n_fields") != len(EXPORT_FIELDS)), F.lit("field_count"))
         .when(~F.coalesce(F.col("quantity").rlike(_INTEGER), F.lit(False)), F.lit("quantity"))
+        .when(F.col("quantity").try_cast("bigint").isNull(), F.lit("quantity"))
         .when(~F.coalesce(F.col("unit_price").rlike(_NUMBER), F.lit(False)), F.lit("unit_price"))
         .when(ts.isNull(), F.lit("invoice_date"))
     )
@@ -73,7 +75,7 @@ def typed_lines(parsed: DataFrame) -> DataFrame:
         "invoice_no",
         "stock_code",
         "description",
-        F.col("quantity").cast("bigint").alias("quantity"),
+        F.col("quantity").try_cast("bigint").alias("quantity"),
         "invoice_ts",
         F.col("unit_price").cast("double").alias("unit_price"),
         "customer_id",
