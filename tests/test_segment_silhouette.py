@@ -34,7 +34,8 @@ def test_segment_silhouette_matches_brute_force(spark, data_root, folder):
 
 
 def _brute_silhouettes(X: np.ndarray, lab: np.ndarray) -> np.ndarray:
-    D = np.sqrt(((X[:, None, :] - X[None, :, :]) ** 2).sum(-1))
+    """Silhouettes by squared distance."""
+    D = ((X[:, None, :] - X[None, :, :]) ** 2).sum(-1)
     s = np.zeros(len(X))
     for i in range(len(X)):
         own = lab == lab[i]

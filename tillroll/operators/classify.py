@@ -270,8 +270,14 @@ class RandomForest(_SparkModel):
         )
 
     def transform(self, df: DataFrame) -> DataFrame:
-        self.model.setFeaturesCol("_features")
-        return super().transform(df)
+        """One vote per tree; ties go to the lowest label."""
+        out, votes = assemble(df, self.cols, "_features"), []
+        for i, tree in enumerate(self.model.trees):
+            votes.append(f"_vote_{i}")
+            tree.setFeaturesCol("_features").setPredictionCol(votes[-1]).setRawPredictionCol("").setProbabilityCol("")
+            out = tree.transform(out)
+        labels = F.array(*[F.col(v).cast("int") for v in votes])
+        return out.withColumn("prediction", vote(labels)).drop("_features", *votes)
 
 
 def _topk_pairs(cols: Sequence[str], k: int):

@@ -6,14 +6,18 @@ up, for each point of the first block, the weighted distances to the second
 block's points per cluster.  No pair of rows is ever materialised, memory
 stays bounded by two blocks, and Spark sums the per-block partial sums.  The
 work is quadratic in the number of distinct points, as the definition
-requires; ``sampled_silhouette`` bounds it for very large inputs.
+requires; ``sampled_silhouette`` bounds it for very large inputs, and
+``squared_silhouettes`` is linear for the squared distance.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.numeric import seeded_uniform
@@ -221,3 +225,60 @@ def sampled_silhouette(
     return spark.createDataFrame(
         [(value, "euclidean", int(used), int(n))], "silhouette double, metric string, sample_size bigint, n_products bigint"
     )
+
+
+def squared_silhouettes(df: DataFrame, features: str, clusters: Sequence[str]) -> Column:
+    """Silhouette by squared Euclidean distance of each row, one per label column of ``clusters``, as an array.
+
+    The mean squared distance from a point to a cluster is its squared
+    distance to the centre plus the cluster's own spread.  One pass over all
+    rows sums up the clusters and the column then needs each row alone, so the
+    work is linear.
+    """
+    n_labels = len(clusters)
+    labels = F.array(*[F.col(c).cast("int") for c in clusters])
+
+    def arrays(x: pa.Array, label: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        points = x.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(x), -1)
+        return points, label.flatten().to_numpy(zero_copy_only=False).reshape(len(x), n_labels)
+
+    def sums(batches):
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            points, label = arrays(*batch.columns)
+            columns = np.column_stack((np.ones(len(points)), (points**2).sum(axis=1), points))
+            for j in range(n_labels):
+                for c in np.unique(label[:, j]):
+                    total = columns[label[:, j] == c].sum(axis=0)
+                    yield pa.RecordBatch.from_pydict(
+                        {"j": [j] * len(total), "c": [int(c)] * len(total), "i": range(len(total)), "v": total}
+                    ).cast(pa.schema([("j", pa.int32()), ("c", pa.int32()), ("i", pa.int32()), ("v", pa.float64())]))
+
+    parts = df.select(F.col(features).alias("x"), labels.alias("l")).mapInArrow(sums, "j int, c int, i int, v double")
+    moments: dict = {}
+    for row in parts.groupBy("j", "c", "i").agg(F.sum("v").alias("v")).orderBy("j", "c", "i").collect():
+        moments.setdefault(row["j"], {}).setdefault(row["c"], []).append(row["v"])
+
+    @F.arrow_udf("array<double>")
+    def silhouette(x: pa.Array, label: pa.Array) -> pa.Array:
+        if not len(x):
+            return pa.array([], pa.list_(pa.float64()))
+        points, label = arrays(x, label)
+        out = np.zeros(label.shape)
+        for j in range(n_labels):
+            names, table = list(moments[j]), np.array(list(moments[j].values()))
+            size, centers = table[:, 0], table[:, 2:] / table[:, :1]
+            spread = np.maximum(table[:, 1] / size - (centers**2).sum(axis=1), 0)
+            mean = ((points[:, None, :] - centers) ** 2).sum(axis=2) + spread
+            own = np.searchsorted(names, label[:, j])
+            rows = np.arange(len(points))
+            a = mean[rows, own] * size[own] / np.maximum(size[own] - 1, 1)
+            mean[rows, own] = np.inf
+            b = mean.min(axis=1)
+            top = np.maximum(a, b)
+            usable = (size[own] > 1) & np.isfinite(b) & (top > 0)
+            out[usable, j] = (b[usable] - a[usable]) / top[usable]
+        return pa.array(list(out), pa.list_(pa.float64()))
+
+    return silhouette(F.col(features), labels)

@@ -12,7 +12,7 @@ from ..operators import customers as CU
 from ..operators import segments as S
 from ..operators.kmeans import fit_kmeans_sweep, nearest_center
 from ..operators.linalg import fit_pca, project, variance_table
-from ..operators.silhouette import mean_silhouettes, silhouette_values
+from ..operators.silhouette import squared_silhouettes
 from .pipeline import pipeline_for
 
 Z_COLUMNS = tuple(f"z_{c}" for c in CLUSTER_FEATURES)
@@ -105,29 +105,24 @@ def segment_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the customer segments separate: exact mean Euclidean silhouette on the z-scores.
 
     One row: number of segments and customers, k-means inertia and the mean
-    silhouette over all customers.  The distance sums run as bounded block
-    pairs of distinct vectors, so the work is quadratic in distinct
-    customers but no task holds more than two blocks.
+    silhouette over all customers, as reported when the segments were built.
     """
     p = pipeline_for(spark, data_dir)
-    assigned = _z_vectors(p).join(p.segments(), "customer_id")
-    values = silhouette_values(assigned, "features", "segment")
+    segments = p.segments()
     fit = p.report("segments") or {}
-    return values.agg(
-        F.countDistinct("segment").cast("int").alias("n_segments"),
-        F.count(F.lit(1)).alias("n_customers"),
-        F.avg("silhouette").alias("silhouette"),
+    return segments.agg(
+        F.countDistinct("segment").cast("int").alias("n_segments"), F.count(F.lit(1)).alias("n_customers")
     ).select(
         "n_segments",
         "n_customers",
         F.lit(fit.get("inertia")).cast("double").alias("inertia"),
-        F.coalesce("silhouette", F.lit(0.0)).alias("silhouette"),
+        F.lit(fit.get("silhouette", 0.0)).cast("double").alias("silhouette"),
         F.lit("euclidean").alias("metric"),
     )
 
 
 def segment_silhouette_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silhouette of each customer within its segment and its rank there (silhouette plot data).
+    """Silhouette (squared Euclidean) of each customer within its segment and its rank there (silhouette plot data).
 
     Ranks run from the worst-placed customer of a segment (lowest silhouette,
     ties by customer id) upwards, so each segment's values form one bar of
@@ -135,7 +130,7 @@ def segment_silhouette_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     p = pipeline_for(spark, data_dir)
     assigned = _z_vectors(p).join(p.segments(), "customer_id")
-    values = silhouette_values(assigned, "features", "segment")
+    values = assigned.withColumn("silhouette", squared_silhouettes(assigned, "features", ["segment"])[0])
     pos = F.row_number().over(Window.partitionBy("segment").orderBy("silhouette", "customer_id"))
     return values.select(
         "customer_id", F.col("segment").cast("int").alias("segment"), "silhouette", pos.cast("int").alias("position")
@@ -143,7 +138,7 @@ def segment_silhouette_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def segment_k_sweep(spark: SparkSession, data_dir: str, ks=range(3, 16), n_init: int = 30) -> DataFrame:
-    """Inertia and exact Euclidean silhouette of k-means on the z-scores for each number of segments.
+    """Inertia and squared Euclidean silhouette of k-means on the z-scores for each number of segments.
 
     This is the evidence for the number of segments: the count with the best
     silhouette.  All restarts of all k advance in the same passes over the
@@ -161,7 +156,9 @@ def segment_k_sweep(spark: SparkSession, data_dir: str, ks=range(3, 16), n_init:
         if usable:
             fits = fit_kmeans_sweep(vectors, usable, n_init=n_init, seed=p.settings.seed)
             labels = [nearest_center("features", fits[k].centers).alias(f"c{k}") for k in usable]
-            sils = mean_silhouettes(vectors.select("features", *labels), "features", [f"c{k}" for k in usable])
+            labelled = vectors.select("features", *labels)
+            scored = labelled.select(squared_silhouettes(labelled, "features", [f"c{k}" for k in usable]).alias("s"))
+            sils = scored.agg(*[F.avg(F.col("s")[i]) for i in range(len(usable))]).first()
             for k, sil in zip(usable, sils):
                 rows.append((k, fits[k].inertia, sil, int(n)))
         vectors.unpersist()

@@ -213,7 +213,9 @@ class InvoicePipeline:
         def build():
             s = self.settings
             assigned, fit = S.segment_customers(self.zscores(), k=s.segment_k, n_init=s.segment_n_init, seed=s.seed)
-            self.ws.put_report("segments", self._key(), {"inertia": fit.inertia, "k": int(fit.centers.shape[0])})
+            report = {"inertia": fit.inertia, "k": int(fit.centers.shape[0])}
+            report["silhouette"] = mean_silhouette(assigned, "features", "segment")
+            self.ws.put_report("segments", self._key(), report)
             return assigned.select("customer_id", "segment")
 
         return self._table("segments", build)
