@@ -26,7 +26,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Words whose tokens a Python worker remembers.
-CACHED_WORDS = 500_000
+CACHED_WORDS = 300_000
+PART_TEXTS = 256
 
 
 def byte_symbols() -> list[str]:
@@ -205,9 +206,9 @@ def encode_column(text: Column, tables: Broadcast) -> Column:
     @F.arrow_udf("n_tokens long, ids string, decoded string")
     def encode(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokenizer = WordTokenizer.of_tables(tables.value)
-        for batch in texts:
-            rows = [tokenizer.encode(text.as_py() or "") for text in batch]
-            counts, ids, labels = zip(*rows, strict=True) if rows else ((), (), ())
+        # Ids and labels take several times a text's room, so they are handed on in small parts.
+        for part in (batch.slice(i, PART_TEXTS) for batch in texts for i in range(0, len(batch), PART_TEXTS)):
+            counts, ids, labels = zip(*(tokenizer.encode(text.as_py() or "") for text in part), strict=True)
             yield pa.StructArray.from_arrays(
                 [pa.array(counts, pa.int64()), pa.array(ids, pa.string()), pa.array(labels, pa.string())],
                 names=["n_tokens", "ids", "decoded"],
