@@ -25,7 +25,7 @@ BITS = 32
 SHARD_ROWS = 16_384
 BLOCK_QUERIES = 4_096
 #: Distinct vectors a query gathers from one shard, counted once per tree, before it stops ascending.
-CANDIDATES = 12_000
+CANDIDATES = 24_000
 
 
 class PrefixForest:
