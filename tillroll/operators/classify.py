@@ -288,32 +288,34 @@ def _topk_pairs(cols: Sequence[str], k: int):
     cols = list(cols)
 
     def run(q, t):
+        # Training rows in id order: among equal distances, the lower position is the lower id.
+        t = t.sort_values("customer_id", kind="stable")
         Q = q[cols].to_numpy(dtype=np.float64)
         T = t[cols].to_numpy(dtype=np.float64)
         qid = q["customer_id"].to_numpy(dtype=object)
         tid = t["customer_id"].to_numpy(dtype=object)
-        tlab = t["label"].to_numpy(dtype=np.int64)
+        tlab = t["label"].to_numpy(dtype=np.int32)
         kk = min(k, len(T))
-        out_id, out_nb, out_lab, out_d, out_self = [], [], [], [], []
+        parts = []
         for s in range(0, len(Q), 512):
-            Qs = Q[s : s + 512]
-            D = ((Qs[:, None, :] - T[None, :, :]) ** 2).sum(-1)
-            for i in range(len(Qs)):
-                me = qid[s + i]
-                is_self = (tid == me).astype(np.int8)
-                order = np.lexsort((tid, 1 - is_self, D[i]))[:kk]
-                out_id.append(np.full(len(order), me, dtype=object))
-                out_nb.append(tid[order])
-                out_lab.append(tlab[order])
-                out_d.append(D[i][order])
-                out_self.append(is_self[order])
+            D = ((Q[s : s + 512, None, :] - T[None, :, :]) ** 2).sum(-1)
+            D[np.isnan(D)] = np.inf
+            # The k smallest distances of each query and all that tie with the last; only these are ordered.
+            last = np.partition(D, kk - 1, axis=1)[:, kk - 1 : kk]
+            row, col = np.nonzero(D <= last)
+            dist, is_self = D[row, col], (tid[col] == qid[s + row]).astype(np.int32)
+            order = np.lexsort((col, -is_self, dist, row))
+            row = row[order]
+            order = order[np.arange(len(row)) - np.searchsorted(row, row) < kk]
+            parts.append((s + np.repeat(np.arange(len(D)), kk), col[order], dist[order], is_self[order]))
+        query, near, dist, is_self = (np.concatenate(x) for x in zip(*parts, strict=True))
         return pd.DataFrame(
             {
-                "customer_id": np.concatenate(out_id),
-                "neighbour_id": np.concatenate(out_nb),
-                "neighbour_label": np.concatenate(out_lab).astype("int32"),
-                "distance": np.concatenate(out_d),
-                "is_self": np.concatenate(out_self).astype("int32"),
+                "customer_id": qid[query],
+                "neighbour_id": tid[near],
+                "neighbour_label": tlab[near],
+                "distance": dist,
+                "is_self": is_self,
             }
         )
 
