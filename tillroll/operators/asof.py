@@ -90,7 +90,7 @@ def earlier_summary(
     )
 
 
-def at_least_nodes(col: str, role: str) -> str:
+def at_least_nodes(col: str, role: str, bits: int = 63) -> str:
     """SQL array of (level, prefix) nodes that decide ``x >= q`` by equality.
 
     For non-negative longs, ``x >= q`` holds exactly when ``x == q`` or, at the
@@ -100,10 +100,13 @@ def at_least_nodes(col: str, role: str) -> str:
     under (-1, q) and (l, q >> (l+1)) for every clear bit l.  A data value
     satisfies a query exactly when they share one node, so "maximum over
     ``x >= q``" becomes an equi-join on the node followed by a maximum.
+
+    ``bits`` is the bit length of the highest data value.  No data value has a
+    1 above it, so levels from there on can never match and are left out.
     """
     bit = 1 if role == "data" else 0
     return (
         f"concat(array(named_struct('level', -1, 'prefix', {col})), "
-        f"transform(filter(sequence(0, 62), l -> (shiftright({col}, l) & 1) = {bit}), "
+        f"transform(filter(sequence(0, {max(bits, 1) - 1}), l -> (shiftright({col}, l) & 1) = {bit}), "
         f"l -> named_struct('level', l, 'prefix', shiftright({col}, l + 1))))"
     )

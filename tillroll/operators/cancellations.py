@@ -28,6 +28,7 @@ from ..columns import (
     MATCHED_SINGLE,
     UNRESOLVED,
 )
+from ..workspace import Workspace
 from .asof import at_least_nodes, earlier_summary
 
 MATCH_KEYS = ("customer_id", "stock_code")
@@ -93,18 +94,23 @@ def match_cancellations(lines: DataFrame, exempt: str = DISCOUNT_DESCRIPTION, ch
 
     # Candidates per cancellation time: how many, and the highest line_id (the
     # only one when there is exactly one).
-    overall = earlier_summary(purchases, cancels, MATCH_KEYS, chunk=chunk)
+    # Three later steps read this summary, so it is written once.
+    spark = lines.sparkSession
+    path = Workspace(spark).fresh_path("earlier_purchases")
+    earlier_summary(purchases, cancels, MATCH_KEYS, chunk=chunk).write.parquet(path)
+    overall = spark.read.parquet(path)
+    bits = (purchases.agg(F.max("quantity")).first()[0] or 0).bit_length()
 
     # Covering candidates are only needed where there are several candidates.
     several = overall.where(F.col("n_earlier") >= 2).select(*MATCH_KEYS, "ts")
     multi_queries = cancels.join(several, [*MATCH_KEYS, "ts"], "left_semi").select(*MATCH_KEYS, "ts", "quantity").distinct()
     query_nodes = multi_queries.select(
-        *MATCH_KEYS, "ts", "quantity", F.explode(F.expr(at_least_nodes("quantity", "query"))).alias("node")
+        *MATCH_KEYS, "ts", "quantity", F.explode(F.expr(at_least_nodes("quantity", "query", bits))).alias("node")
     ).select(*MATCH_KEYS, "ts", "quantity", "node.level", "node.prefix")
     hot_keys = several.select(*MATCH_KEYS).distinct()
     data_nodes = (
         purchases.join(hot_keys, list(MATCH_KEYS), "left_semi")
-        .select(*MATCH_KEYS, "ts", "value", F.explode(F.expr(at_least_nodes("quantity", "data"))).alias("node"))
+        .select(*MATCH_KEYS, "ts", "value", F.explode(F.expr(at_least_nodes("quantity", "data", bits))).alias("node"))
         .select(*MATCH_KEYS, "ts", "value", "node.level", "node.prefix")
     )
     node_keys = [*MATCH_KEYS, "level", "prefix"]
