@@ -39,6 +39,23 @@ def test_toxic_documents_and_their_sentences_are_found(spark):
     assert toxicity.score_toxicity(table, toxicity.train_toxicity(table.where("false"))).where("predicted = 1").count() == 0
 
 
+def test_length_alone_does_not_make_a_text_toxic():
+    rng = random.Random(4)
+    plain = ["mona", "tako", "lisel", "rendir", "takpum", "monsel"]
+    labels = [int(i % 4 == 0) for i in range(400)]
+    texts = [sentences(rng, plain, 5) + toxic * " you zorg." for toxic in labels]
+    model = toxicity.fit_sentences(texts, labels)
+    clean = sentences(rng, plain, 100_000)
+    assert model.score(clean) == (0, [])
+    score, found = model.score(clean + " you zorg.")
+    assert score > 0.5
+    assert [(clean + " you zorg.")[start:end] for start, end, _ in found] == [" you zorg."]
+    # A mild word now and then says no more about a long text than about a short one.
+    mild = toxicity.SentenceModel(-7.0, {"blarg": 5.0})
+    once = sentences(rng, plain, 100) + " Blarg."
+    assert mild.score(" ".join([once] * 1000))[0] == mild.score(once)[0] < 0.5
+
+
 def test_languages_and_mixtures_are_told_apart(spark):
     rng = random.Random(2)
     words = {"xx": ["kamo", "teru", "nashi", "wakiri"], "yy": ["gruft", "strolm", "pfenk", "schlotz"]}

@@ -2,15 +2,17 @@
 
 Labels exist for documents only.  Each sentence gets a logistic score from its
 words, and a document is toxic unless every sentence is clean (noisy-or).
+Sentences without a known feature say nothing and stay out of it.
 Training on document labels therefore teaches the sentence scores, which then
-point out the offending sentences.
+point out the offending sentences.  A scored document is as toxic as its worst
+passage, so stray mild words do not add up over the length of a book.
 """
 
 from __future__ import annotations
 
 import re
 from array import array
-from collections import Counter
+from collections import Counter, deque
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -24,6 +26,8 @@ from tillroll.llm.sampling import sample_rows
 #: Labelled documents used for training at most.
 MAX_TRAINING = 6_000
 CACHED_WORDS = 500_000
+#: Neighbouring sentences whose evidence adds up.
+PASSAGE = 64
 #: A sentence ends at a line break or after a full stop, question or exclamation mark.
 SENTENCE = re.compile(r"[^.!?\n]+[.!?]*")
 WORD = re.compile(r"[^\W\d_]+")
@@ -36,7 +40,7 @@ def word_features(word: str) -> list[str]:
 
 @dataclass
 class SentenceModel:
-    """Log-odds of a sentence without known features, and what each known feature adds."""
+    """Log-odds that every sentence with known features starts from, and what each feature adds."""
 
     base: float
     features: dict[str, float]
@@ -53,21 +57,25 @@ class SentenceModel:
 
     def score(self, text: str) -> tuple[float, list[tuple[int, int, float]]]:
         """Document score, and (start, end, score) of the sentences likelier toxic than not."""
-        known, base = self.words.get, self.base
-        clean, found, n = 0.0, [], 0
-        for sentence in SENTENCE.finditer(text):
-            odds = base
+        known = self.words.get
+        worst, passage, found = 0.0, deque(), []
+        for n, sentence in enumerate(SENTENCE.finditer(text)):
+            odds, telling = self.base, False
             for word in set(WORD.findall(sentence[0].lower())):
                 weight = known(word)
-                odds += self._weight(word) if weight is None else weight
-            if odds == base:
-                n += 1
+                if weight is None:
+                    weight = self._weight(word)
+                if weight:
+                    odds, telling = odds + weight, True
+            if not telling:
                 continue
-            clean -= np.logaddexp(0, odds)
+            passage.append((n, np.logaddexp(0, odds)))
+            while passage[0][0] <= n - PASSAGE:
+                passage.popleft()
+            worst = max(worst, sum(toxic for _, toxic in passage))
             if odds > 0:
                 found.append((sentence.start(), sentence.end(), float(1 / (1 + np.exp(-odds)))))
-        clean -= n * np.logaddexp(0, base)
-        return float(-np.expm1(clean)), found
+        return float(1 - np.exp(-worst)), found
 
 
 def fit_sentences(texts: list[str], labels: list[int], rounds: int = 120, decay: float = 2e-4) -> SentenceModel:
@@ -85,6 +93,7 @@ def fit_sentences(texts: list[str], labels: list[int], rounds: int = 120, decay:
     owner, at, word = array("q"), array("q"), array("q")
     for d, text in enumerate(texts):
         for sentence in SENTENCE.findall(text):
+            before = len(word)
             for w in set(WORD.findall(sentence.lower())):
                 ids = known.get(w)
                 if ids is None:
@@ -92,7 +101,8 @@ def fit_sentences(texts: list[str], labels: list[int], rounds: int = 120, decay:
                 if ids:
                     word.extend(ids)
                     at.extend([len(owner)] * len(ids))
-            owner.append(d)
+            if len(word) > before:
+                owner.append(d)
     owner, at, word = (np.frombuffer(x, dtype=np.int64) if len(x) else np.zeros(0, np.int64) for x in (owner, at, word))
     weights, base = np.zeros(len(index) + 1), -7.0
     weights[-1] = base
