@@ -19,6 +19,22 @@ def test_plain_containers_win_by_their_paragraphs():
     assert main_text(page) == "\n".join(["Some words, and more of them, in a row."] * 3)
 
 
+def test_wrappers_with_unwanted_words_stay():
+    story = "<p>Some words, and more of them, in a row.</p>" * 3
+    text = "\n".join(["Some words, and more of them, in a row."] * 3)
+    assert main_text(f'<div class="content-with-sidebar"><article>{story}</article><div class=sidebar><p>Side</div></div>') == text
+    assert main_text(f'<div id="page" class="no-comments">{story}</div><div class=sidebar><p>Side</div>') == text
+    assert main_text(f'<article><div class="no-comments">{story}</div></article>') == text
+    assert main_text(f'<div><div class="post-header"><h1>Title</h1></div>{story}</div>') == "Title\n" + text
+
+
+def test_comments_longer_than_the_article_go():
+    story = "<p>" + "Some words, and more of them, in a row. " * 4 + "</p>"
+    comments = "<article><p>I think, as ever, that this is wrong.</article>" * 50
+    for page in (f"<article>{story}</article><div id=comments>{comments}</div>", f"<div>{story}</div><div id=comments>{comments}</div>"):
+        assert main_text(page) == " ".join(["Some words, and more of them, in a row."] * 4)
+
+
 def test_odd_pages_keep_their_row(spark):
     rows = [(1, "u", PAGE), (1, "u", PAGE), (2, None, None), (3, "v", ""), (4, "w", "<div>" * 5000 + "deep")]
     found = extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()

@@ -32,21 +32,29 @@ UNWANTED = frozenset(
     "footer header masthead breadcrumb breadcrumbs comment comments disqus cookie cookies consent notice notices popup "
     "modal newsletter subscribe share sharing social related recommended widget search login complementary contentinfo".split()
 )
+#: Those of them whose elements can hold more text, or more articles, than the article that they follow.
+FOLLOWING = frozenset("comment comments disqus related recommended".split())
+#: From this many characters on, a paragraph shows that the article has begun.
+LONG = 100
 WANTED = frozenset("article main content post entry story text".split())
+#: Words beside "header" that make it the header of a text.
+TITLED = WANTED | {"page", "title"}
 #: Opening one of these ends an open paragraph; table and list items end their like.
 ENDS_LIKE = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"}}
 _NAMES = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
 class _Element:
-    __slots__ = ("tag", "parent", "dropped", "link", "block", "points", "size", "linked", "links")
+    __slots__ = ("tag", "parent", "dropped", "link", "block", "points", "size", "linked", "links", "names", "last")
 
-    def __init__(self, tag: str, parent: _Element | None, dropped: bool):
+    def __init__(self, tag: str, parent: _Element | None, dropped: bool, names: frozenset[str] = frozenset()):
         self.tag, self.parent = tag, parent
         self.dropped = dropped or (parent is not None and parent.dropped)
         self.link = tag == "a" or (parent is not None and parent.link)
         self.block = self if parent is None or tag in PARAGRAPHS or tag in CONTAINERS or self.dropped else parent.block
         self.points, self.size, self.linked, self.links = 0.0, 0, 0, int(tag == "a")
+        #: Unwanted names, and the position of the last element inside.
+        self.names, self.last = names, 0
 
 
 class PageTree(HTMLParser):
@@ -100,7 +108,10 @@ class PageTree(HTMLParser):
             while like and (open_one := self._open(like, frozenset(("ul", "ol", "dl", "table")))) is not None:
                 self._leave(open_one)
             self._end_block()
-        self.here = _Element(tag, self.here, self._is_unwanted(tag, attrs))
+        unwanted = self._unwanted_names(tag, attrs)
+        # What an unwanted block holds decides later whether it goes; inline elements hold no article.
+        block = tag in PARAGRAPHS or tag in CONTAINERS
+        self.here = _Element(tag, self.here, self._is_dropped(tag, attrs) or (bool(unwanted) and not block), unwanted)
         self.elements.append(self.here)
         names = self._names(attrs) if tag in CONTAINERS else ()
         if tag in ("article", "main") or any(n in WANTED for n in names):
@@ -109,14 +120,22 @@ class PageTree(HTMLParser):
     def _names(self, attrs: list[tuple[str, str | None]]) -> list[str]:
         return [w.lower() for k, v in attrs if k in ("class", "id", "role") and v for w in _NAMES.findall(v)]
 
-    def _is_unwanted(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
+    def _unwanted_names(self, tag: str, attrs: list[tuple[str, str | None]]) -> frozenset[str]:
+        if tag in ("html", "body", "article", "main"):
+            return frozenset()
+        names = self._names(attrs)
+        found = UNWANTED.intersection(names)
+        # The header of a post holds its title, that of a site does not.
+        if found == {"header"} and (not TITLED.isdisjoint(names) or self._open({"article"}, frozenset()) is not None):
+            return frozenset()
+        return found
+
+    def _is_dropped(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
         if tag in DROPPED:
             return True
         if tag == "header":
             return self._open({"article"}, frozenset()) is None
-        if any(k == "hidden" or (k == "aria-hidden" and v == "true") for k, v in attrs):
-            return True
-        return tag not in ("html", "body", "article", "main") and any(n in UNWANTED for n in self._names(attrs))
+        return any(k == "hidden" or (k == "aria-hidden" and v == "true") for k, v in attrs)
 
     def handle_endtag(self, tag: str) -> None:
         element = self._open({tag}, frozenset())
@@ -134,13 +153,51 @@ def _share_of_links(element: _Element) -> float:
     return min(1.0, element.linked / element.size) if element.size else 0.0
 
 
+def _points(text: str) -> float:
+    return 1 + text.count(",") + min(len(text) / 100, 3)
+
+
+def _drop_unwanted(page: PageTree) -> None:
+    """Drop the elements with unwanted names, except those around the article."""
+    if not any(element.names for element in page.elements):
+        return
+    place = {id(element): i for i, element in enumerate(page.elements)}
+    held, long = [0.0] * len(place), set()
+    for element, text in page.blocks:
+        held[place[id(element)]] += _points(text)
+        if element.tag in PARAGRAPHS and len(text) >= LONG:
+            long.add(id(element))
+    for i in range(len(place) - 1, 0, -1):
+        element = page.elements[i]
+        element.last = max(element.last, i)
+        element.parent.last = max(element.parent.last, element.last)
+        held[place[id(element.parent)]] += held[i]
+    largest, most = {}, {}
+    for i, element in enumerate(page.elements):
+        if element.tag in ("article", "main") and not element.dropped and held[i] > most.get(element.tag, 0):
+            largest[element.tag], most[element.tag] = i, held[i]
+    begun, scope = False, [0] * len(place)
+    for i, element in enumerate(page.elements[1:], 1):
+        above = place[id(element.parent)]
+        scope[i] = above if element.parent.tag in ("article", "main") else scope[above]
+        element.dropped = element.dropped or element.parent.dropped
+        if element.names and not element.dropped:
+            around = any(i < k <= element.last for k in largest.values()) or held[i] > held[scope[i]] / 2
+            element.dropped = not around or (begun and not FOLLOWING.isdisjoint(element.names))
+        if element.dropped:
+            element.linked = 0
+        begun = begun or (id(element) in long and not element.dropped)
+    page.blocks = [(element, text) for element, text in page.blocks if not element.dropped]
+
+
 def main_text(html: str | None) -> str:
     """The article's blocks, white space collapsed, joined by line breaks; empty if there is none."""
     if not html:
         return ""
     page = PageTree(html)
+    _drop_unwanted(page)
     for element, text in page.blocks:
-        points = 1 + text.count(",") + min(len(text) / 100, 3)
+        points = _points(text)
         element.size += len(text)
         holder = element.parent.block if element.tag in PARAGRAPHS and element.parent else element
         holder.points += points
