@@ -35,6 +35,14 @@ def test_comments_longer_than_the_article_go():
         assert main_text(page) == " ".join(["Some words, and more of them, in a row."] * 4)
 
 
+def test_short_sections_stay_beside_long_ones():
+    words = "Some words, and more of them, in a row, " * 8
+    sections = [f"<section>{f'<p>{words}{i}</p>' * n}</section>" for i, n in enumerate((60, 5, 1))]
+    text = "\n".join(f"{words}{i}" for i, n in enumerate((60, 5, 1)) for _ in range(n))
+    for page in ("<article>{}</article>", "<main><div>{}</div></main>", "<div>{}</div>"):
+        assert main_text(page.format("".join(sections))) == text
+
+
 def test_odd_pages_keep_their_row(spark):
     rows = [(1, "u", PAGE), (1, "u", PAGE), (2, None, None), (3, "v", ""), (4, "w", "<div>" * 5000 + "deep")]
     found = extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()

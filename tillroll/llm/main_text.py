@@ -2,8 +2,9 @@
 
 Every paragraph earns points for its length and commas and passes them to its
 container, and half of them to the container above.  A container's points are
-discounted by the share of its text that is links.  The best container and
-those of its siblings that score well are the article.
+discounted by the share of its text that is links.  The article is the whole
+article or main element around the best container.  Without one, it is the best
+container with its siblings that are like it or score well.
 """
 
 from __future__ import annotations
@@ -215,6 +216,10 @@ def main_text(html: str | None) -> str:
             best, most = element, points
     if best is None:
         return ""
+    around = best
+    while around is not None and around.tag not in ("article", "main"):
+        around = around.parent
+    best = around or best
     kept = {id(best)}
     for element in page.elements:
         if element.dropped or element.parent is None:
@@ -226,7 +231,9 @@ def main_text(html: str | None) -> str:
             kept.add(id(element))
         elif element.parent is best.parent:
             own = element.points * (1 - _share_of_links(element)) >= max(10, most / 5)
-            if own or (element.tag in PARAGRAPHS and _share_of_links(element) < 0.25):
+            # Another article is a text of its own, but other sections go on with this one.
+            part = element.tag in PARAGRAPHS or (element.tag == best.tag and around is None)
+            if own or (part and _share_of_links(element) < 0.25):
                 kept.add(id(element))
     return "\n".join(text for element, text in page.blocks if id(element) in kept)
 
