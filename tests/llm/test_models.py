@@ -91,6 +91,21 @@ def test_patterns_and_model_spans(spark):
     assert {tuple(s) for s in rows[1].base} <= {tuple(s) for s in rows[1].spans}
 
 
+def test_spans_cross_any_number_of_windows():
+    class Capitals:
+        """Tags each run of capitals and at signs as an address."""
+
+        def decode(self, x):
+            inside = (x == 2) | (x == personal_data.SYMBOLS["@"])
+            return inside * (1 + np.vstack((inside[:1] & False, inside[:-1])))
+
+    for size in (5, 20, 31, 40, 70, 300):
+        for before in range(0, 130, 3):
+            # A made-up address.
+            text = "a" * before + " " + "É" * size + "@" + "Ü" * size + " " + "b" * 100
+            assert [*personal_data.model_spans([text], Capitals())[0]] == [("email", before + 1, before + 2 + 2 * size)]
+
+
 def test_forward_recursion_is_exact():
     share = np.full(hidden_markov.N_CLASSES, 1 / hidden_markov.N_CLASSES)
     model = hidden_markov.HiddenMarkovModel.new(share, states=3)

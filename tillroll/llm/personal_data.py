@@ -2,9 +2,10 @@
 
 The patterns find e-mail addresses, IP addresses, payment cards and phone
 numbers.  Their spans also label the training windows of a bidirectional LSTM
-with CRF transitions (NumPy only).  Texts are decoded in overlapping windows; a
-span counts where a window sees it whole, and of conflicting spans the one that
-more windows agree on, then the longer one, stays.
+with CRF transitions (NumPy only).  Texts are decoded in overlapping windows,
+whose tags are also joined into one sequence for each text, so a span may cross
+any number of windows.  Of conflicting spans the one that more windows agree on,
+then the longer one, stays.
 """
 
 from __future__ import annotations
@@ -24,8 +25,9 @@ KINDS = ("email", "ip", "card", "phone")
 #: Documents that train the character model at most.
 MAX_TRAINING = 1_000
 WINDOW, STRIDE = 64, 32
-#: Every kind holds a digit or an at sign.  A span without one is impossible, so windows without one are not decoded.
+#: Every kind holds a digit or an at sign.  Only windows that see a part of a word with one are decoded.
 ANCHOR = re.compile(r"[0-9@]")
+_ANCHORED = re.compile(r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+")
 
 _LOCAL = re.compile(r"[A-Za-z0-9._%+-]")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -197,9 +199,9 @@ class CharacterTagger:
         return np.stack(tags[::-1])
 
 
-def windows(text: str) -> list[int]:
-    """Starts of the overlapping windows that can hold a span."""
-    cells = sorted({m.start() // STRIDE for m in ANCHOR.finditer(text)})
+def windows(text: str, pattern: re.Pattern = _ANCHORED) -> list[int]:
+    """Starts of the overlapping windows that see a match; by default, those that can see a part of a span."""
+    cells = {cell for m in pattern.finditer(text) for cell in range(m.start() // STRIDE, (m.end() - 1) // STRIDE + 1)}
     return sorted({max(0, cell - back) * STRIDE for cell in cells for back in (0, 1)})
 
 
@@ -212,7 +214,7 @@ def fit_tagger(texts: list[str], rounds: int = 120, batch: int = 64, seed: int =
         for kind, start, end in pattern_spans(text):
             first = 1 + 2 * KINDS.index(kind)
             tags |= {start: first} | {i: first + 1 for i in range(start + 1, end) if i not in tags}
-        for start in windows(text):
+        for start in windows(text, ANCHOR):
             start = max(0, start + int(rng.integers(-8, 9)))
             x = symbols(text[start : start + WINDOW])
             y = [tags.get(start + i, 0) for i in range(len(x))]
@@ -238,23 +240,39 @@ def fit_tagger(texts: list[str], rounds: int = 120, batch: int = 64, seed: int =
     return tagger
 
 
+def tagged_spans(tags: np.ndarray) -> Iterator[Span]:
+    """The spans of a tag sequence, by position."""
+    for first in np.flatnonzero(tags % 2 == 1).tolist():
+        end = first + 1
+        while end < len(tags) and tags[end] == tags[first] + 1:
+            end += 1
+        yield KINDS[tags[first] // 2], first, end
+
+
 def model_spans(texts: list[str], tagger: CharacterTagger) -> list[Counter]:
-    """Per text: the spans that its windows saw whole, with the number of windows that agree."""
+    """Per text: the spans that single windows see whole or that their joined tags hold, and how many agree."""
     found = [Counter() for _ in texts]
+    joined = [np.zeros(len(text), dtype=np.int8) for text in texts]
     places = [(i, start) for i, text in enumerate(texts) for start in windows(text)]
+    before = None
     for k in range(0, len(places), 1024):
         part = places[k : k + 1024]
         cuts = [symbols(texts[i][start : start + WINDOW]) for i, start in part]
-        tags = tagger.decode(np.array([np.pad(x, (0, WINDOW - len(x))) for x in cuts]).T).T
-        for (i, start), cut, row in zip(part, cuts, tags, strict=True):
-            row = row[: len(cut)]
-            for first in np.flatnonzero(row % 2 == 1):
-                end = first + 1
-                while end < len(row) and row[end] == row[first] + 1:
-                    end += 1
-                whole = (first > 0 or start == 0) and (end < len(row) or start + end == len(texts[i]))
-                if whole:
-                    found[i][KINDS[row[first] // 2], int(start + first), int(start + end)] += 1
+        rows = tagger.decode(np.array([np.pad(x, (0, WINDOW - len(x))) for x in cuts]).T).T
+        for (i, start), cut, row in zip(part, cuts, rows, strict=True):
+            seam = 0
+            if before == (i, start - STRIDE):
+                # Change windows where both give the same tag, as far from their edges as possible.
+                shared = min(STRIDE, len(cut))
+                same = np.flatnonzero(joined[i][start : start + shared] == row[:shared])
+                seam = int(same[np.abs(same - STRIDE // 2).argmin()]) if same.size else shared // 2
+            joined[i][start + seam : start + len(cut)] = row[seam : len(cut)]
+            before = i, start
+            for kind, first, end in tagged_spans(row[: len(cut)]):
+                if (first > 0 or start == 0) and (end < len(cut) or start + end == len(texts[i])):
+                    found[i][kind, start + first, start + end] += 1
+    for spans, tags in zip(found, joined, strict=True):
+        spans.update(tagged_spans(tags))
     return found
 
 
@@ -263,7 +281,7 @@ def all_spans(texts: list[str], tagger: CharacterTagger) -> list[tuple[list[Span
     results = []
     for text, votes in zip(texts, model_spans(texts, tagger), strict=True):
         base = pattern_spans(text)
-        taken = sorted((start, end) for _, start, end in base)
+        taken = [(start, end) for _, start, end in base]
         added = []
         for (kind, start, end), _ in sorted(votes.items(), key=lambda v: (-v[1], v[0][1] - v[0][2], v[0][1])):
             while start < end and text[end - 1] in " .,-":
