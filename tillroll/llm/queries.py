@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import bpe, exact_dedup, hidden_markov, language, main_text, mixing, neighbours, personal_data, simhash, toxicity
+from tillroll.llm import bpe, exact_dedup, hidden_markov, language, main_text, mixing, neighbours, personal_data, repeated_text, simhash, toxicity
 from tillroll.workspace import Workspace
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -122,3 +122,16 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document."""
     return simhash.near_duplicate_groups(documents(spark, folder)).withColumnRenamed("id", "doc_id")
+
+
+def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document is removed as long passages that also occur elsewhere."""
+    found = repeated_text.remove_repeated_text(documents(spark, folder))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, part: total + part["end"] - part["start"])
+    return found.select(
+        F.col("id").alias("doc_id"),
+        "n_bytes",
+        removed.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
