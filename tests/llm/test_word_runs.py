@@ -42,6 +42,13 @@ def test_runs_equal_their_definition(seed):
     assert [[tuple(run) for run in runs.tolist()] for runs in found] == [runs_by_definition(text) for text in texts]
 
 
+def test_words_that_recur_in_another_text_are_no_run():
+    rng = random.Random(2)
+    texts = [rng.choices(range(9), k=rng.randrange(20, 90)) for _ in range(400)] + [[9] * 7]
+    found = word_runs.find_runs([np.array(text, np.int64) for text in texts])
+    assert [[tuple(run) for run in runs.tolist()] for runs in found] == [runs_by_definition(text) for text in texts]
+
+
 def test_extensions_equal_a_plain_comparison():
     rng = random.Random(7)
     words = [1000, *(w for _ in range(40) for w in made_up_text(rng)), 1001]

@@ -135,10 +135,13 @@ def find_runs(texts: list[np.ndarray]) -> list[np.ndarray]:
     for start, i in zip(starts, order, strict=True):
         words[start : start + len(texts[i])] = texts[i]
     points, periods = _grid_matches(words, starts, lengths)
+    text = np.searchsorted(starts, points, side="right") - 1
+    # The same words may also follow in a later text.
+    within = points + periods < starts[text] + lengths[text]
+    points, periods, text = points[within], periods[within], text[within]
     if not len(points):
         return found
     # The grammar covers the texts with matches only.
-    text = np.searchsorted(starts, points, side="right") - 1
     matched = np.unique(text)
     kept = np.concatenate([np.arange(starts[t] - 1, starts[t] + lengths[t]) for t in matched] + [[len(words) - 1]])
     moved = np.cumsum(lengths[matched] + 1) - lengths[matched]
