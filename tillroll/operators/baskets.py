@@ -108,3 +108,21 @@ def product_sales(net_lines: DataFrame) -> DataFrame:
         exact_sum("total_price").alias("net_sales"),
         F.count_distinct("customer_id").alias("n_customers"),
     )
+
+
+def sales_subtotals(net_lines: DataFrame) -> DataFrame:
+    """Net sales at every level of month, country and product, down to the grand total.
+
+    ``by_month``, ``by_country`` and ``by_product`` tell a row's level, so that
+    a null month of lines without time differs from a subtotal over months.
+    Baskets and customers are counted anew at each level.
+    """
+    keys = {"by_month": "month", "by_country": "country", "by_product": "stock_code"}
+    dated = net_lines.withColumn("month", F.to_date(F.date_trunc("month", "invoice_ts")))
+    return dated.cube(*keys.values()).agg(
+        *[(F.grouping(key) == 0).alias(level) for level, key in keys.items()],
+        exact_sum("total_price").alias("net_sales"),
+        F.sum(F.col("quantity") - F.col("quantity_canceled")).cast("bigint").alias("units"),
+        F.count_distinct(F.struct(*BASKET_KEYS)).alias("n_baskets"),
+        F.count_distinct("customer_id").alias("n_customers"),
+    ).select(*keys, *keys.values(), "net_sales", "units", "n_baskets", "n_customers")

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import hashlib
 import json
-import os
 import tempfile
 import threading
 import uuid
@@ -74,6 +73,12 @@ class Workspace:
         """A path no other call has used, for tables written once."""
         return f"{self.root}/{name}-{uuid.uuid4().hex[:12]}"
 
+    def written(self, name: str, df: DataFrame) -> DataFrame:
+        """``df`` written to a new table and read back: later jobs see the same rows and start from a short lineage."""
+        path = self.fresh_path(name)
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
     def table(self, name: str, key, build, partition_by=None) -> DataFrame:
         reg_key = (self._app, name, _fingerprint(key))
         with _LOCK:
@@ -114,12 +119,3 @@ class Workspace:
     def report(self, name: str, key) -> dict | None:
         with _LOCK:
             return self._reports.get((self._app, name, _fingerprint(key)))
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python code can open a local path."""
-    if path.startswith("file:"):
-        path = path[5:]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)
