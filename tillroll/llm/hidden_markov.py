@@ -59,6 +59,11 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield rows(counts)
 
 
+def ending_class(word: bytes) -> int:
+    """The class that a word without one of its own shares with words of the same ending."""
+    return 1 + OWN_CLASSES + zlib.crc32(word[-3:]) % ENDING_CLASSES
+
+
 @dataclass
 class WordClasses:
     """Class of each token: 0 is the end, then the most frequent words, then endings."""
@@ -67,7 +72,7 @@ class WordClasses:
 
     def of(self, word: bytes) -> int:
         known = self.own.get(word)
-        return 1 + OWN_CLASSES + zlib.crc32(word[-3:]) % ENDING_CLASSES if known is None else known
+        return ending_class(word) if known is None else known
 
 
 N_CLASSES = 1 + OWN_CLASSES + ENDING_CLASSES
@@ -108,32 +113,41 @@ class HiddenMarkovModel:
         result[order] = total
         return result
 
-    def expected_counts(self, x: np.ndarray, size: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Expected first states, moves and emissions of sequences ``x`` (time first; ``size`` tokens each count)."""
-        steps, n = x.shape
+    def expected_counts(self, sequences: list[np.ndarray], first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Expected first states, moves and emissions; ``first`` tells which sequences begin a text.
+
+        Sequences come longest first, so those still running at a step are the first ones.
+        """
         k = len(self.start)
-        emits = np.ascontiguousarray(self.emits.T)
-        begin = np.where(first[:, None], self.start, self._stationary())
-        ahead, seen = np.zeros((steps, n, k)), np.zeros((steps, n, k))
-        scale = np.ones((steps, n))
-        inside = np.arange(steps)[:, None] < size
-        for t in range(steps):
-            seen[t] = np.where(inside[t][:, None], emits[x[t]], 1.0)
-            now = (begin if t == 0 else ahead[t - 1] @ self.moves) * seen[t]
-            scale[t] = now.sum(axis=1)
-            ahead[t] = now / scale[t][:, None]
-        moves, behind = np.zeros((k, k)), np.ones((n, k))
-        chance = np.zeros((steps, n, k))
-        chance[-1] = ahead[-1]
-        for t in range(steps - 2, -1, -1):
-            into = seen[t + 1] * behind / scale[t + 1][:, None]
-            moves += (ahead[t] * inside[t + 1][:, None]).T @ into
-            behind = into @ self.moves.T
-            chance[t] = ahead[t] * behind
-        where = x[inside]
-        counted = chance[inside]
+        sizes = np.array([len(s) for s in sequences])
+        running = np.searchsorted(-sizes, -np.arange(sizes[0]), side="left").tolist()
+        flat, starts = np.concatenate(sequences), np.cumsum(sizes) - sizes
+        # Single precision holds the chances of one step; sums over sequences use double.
+        emits, steps = np.ascontiguousarray(self.emits.T, np.float32), self.moves.astype(np.float32)
+        now = np.where(first[:, None], self.start, self._stationary()).astype(np.float32)
+        words, seen, ahead = [], [], []
+        for t, n in enumerate(running):
+            words.append(flat[starts[:n] + t])
+            chance = emits[words[-1]]
+            now = now[:n] * chance
+            scale = 1 / (now @ np.ones((k, 1), np.float32))
+            now *= scale
+            chance *= scale
+            seen.append(chance)
+            ahead.append(now)
+            now = now @ steps
+        moves, behind = np.zeros((k, k)), np.ones((running[-1], k), np.float32)
+        for t in range(len(running) - 1, -1, -1):
+            into = seen[t] * behind
+            ahead[t] *= behind
+            if t:
+                # ``ahead`` of the step before is still without what follows it.
+                moves += ahead[t - 1][: running[t]].T @ into
+                behind = np.ones((running[t - 1], k), np.float32)
+                behind[: running[t]] = into @ steps.T
+        where, counted = np.concatenate(words), np.concatenate(ahead)
         emitted = np.stack([np.bincount(where, counted[:, s], N_CLASSES) for s in range(k)])
-        return (chance[0] * first[:, None]).sum(axis=0), moves * self.moves, emitted
+        return ahead[0][first].sum(axis=0, dtype=np.float64), moves * self.moves, emitted
 
     def _stationary(self) -> np.ndarray:
         share = np.full(len(self.start), 1 / len(self.start))
@@ -152,18 +166,16 @@ class HiddenMarkovModel:
         )
 
 
-def _sequences(batch: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Class sequences cut to ``SEQUENCE`` tokens: classes (time first), sizes, and whether each begins a text."""
+def _sequences(batch: pa.Array) -> tuple[list[np.ndarray], np.ndarray]:
+    """Class sequences cut to ``SEQUENCE`` tokens, longest first, and whether each begins a text."""
     cut, first = [], []
     for text in batch:
         classes = np.frombuffer(text.as_py(), dtype=np.int16)
         parts = [classes[i : i + SEQUENCE] for i in range(0, len(classes), SEQUENCE)]
         cut += parts
         first += [True] + [False] * (len(parts) - 1)
-    size = np.array([len(c) for c in cut])
-    x = np.zeros((len(cut), SEQUENCE), dtype=np.int64)
-    x[np.arange(SEQUENCE) < size[:, None]] = np.concatenate(cut)
-    return x.T, size, np.array(first)
+    order = np.argsort([-len(part) for part in cut], kind="stable")
+    return [cut[i] for i in order], np.array(first)[order]
 
 
 def _baum_welch_round(encoded: DataFrame, model: HiddenMarkovModel) -> np.ndarray:
@@ -174,10 +186,9 @@ def _baum_welch_round(encoded: DataFrame, model: HiddenMarkovModel) -> np.ndarra
         total = np.zeros(k + k * k + k * N_CLASSES)
         for batch in batches:
             for start in range(0, batch.num_rows, 256):
-                x, size, first = _sequences(batch.column(0).slice(start, 256))
-                for i in range(0, x.shape[1], 2048):
-                    part = slice(i, i + 2048)
-                    found = model.expected_counts(x[:, part], size[part], first[part])
+                sequences, first = _sequences(batch.column(0).slice(start, 256))
+                for i in range(0, len(sequences), 2048):
+                    found = model.expected_counts(sequences[i : i + 2048], first[i : i + 2048])
                     total += np.concatenate([f.ravel() for f in found])
         cells = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(cells, pa.int32()), pa.array(total[cells])], names=["cell", "n"])
@@ -194,16 +205,20 @@ def _encode(text: Column, shared: Broadcast) -> Column:
 
     @F.arrow_udf("classes binary, n_known long, log_counts double, others array<binary>")
     def encode(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        held, classes = shared.value["counts"], WordClasses(shared.value["own"])
+        place, held_class, held_log = (shared.value[name] for name in ("place", "classes", "logs"))
         for batch in texts:
             columns: tuple[list, ...] = ([], [], [], [])
             for text in batch:
                 words = tokens(text.as_py())
-                found = [held.get(w, 0.0) for w in words]
-                others = [w for w, n in zip(words, found, strict=True) if not n]
-                columns[0].append(np.fromiter(map(classes.of, words), np.int16, len(words)).tobytes())
+                found = np.fromiter((place.get(w, -1) for w in words), np.int64, len(words))
+                missing = np.flatnonzero(found < 0)
+                others = [words[i] for i in missing]
+                # The last entry stands for words that are not held: its logarithm is zero.
+                classes = held_class[found]
+                classes[missing] = [ending_class(w) for w in others]
+                columns[0].append(classes.tobytes())
                 columns[1].append(len(words) - len(others))
-                columns[2].append(float(np.sum(found)))
+                columns[2].append(float(held_log[found].sum()))
                 columns[3].append(others)
             types = (pa.binary(), pa.int64(), pa.float64(), pa.list_(pa.binary()))
             yield pa.StructArray.from_arrays(
@@ -214,6 +229,21 @@ def _encode(text: Column, shared: Broadcast) -> Column:
     return encode(text)
 
 
+def _frequent_words(counts: DataFrame) -> dict[bytes, int]:
+    """The most frequent words and their counts, in that order; about ``HELD_WORDS`` at most.
+
+    A count that few enough words exceed is estimated first, so that no task
+    sorts the words of the others.
+    """
+    words = counts.count()
+    if words > HELD_WORDS:
+        bound = counts.agg(F.percentile_approx("n", 1 - HELD_WORDS / words, 100_000)).first()[0]
+        counts = counts.where(F.col("n") > bound)
+    top = counts.toArrow()
+    pairs = zip(top.column("word").to_pylist(), top.column("n").to_pylist(), strict=True)
+    return dict(sorted(pairs, key=lambda pair: (-pair[1], pair[0])))
+
+
 def score_texts(docs: DataFrame, training: Column, id_column: str = "doc_id", text_column: str = "text", rounds: int = ROUNDS) -> DataFrame:
     """Train on the documents where ``training`` holds and score all.
 
@@ -230,8 +260,7 @@ def score_texts(docs: DataFrame, training: Column, id_column: str = "doc_id", te
     counted = texts.where("training").select("text").mapInArrow(_word_counts, "word binary, n long")
     counts = written(spark, "word_counts", counted.groupBy("word").agg(F.sum("n").alias("n")))
 
-    top = counts.orderBy(F.desc("n"), "word").limit(HELD_WORDS).toArrow()
-    held = dict(zip(top.column("word").to_pylist(), top.column("n").to_pylist(), strict=True))
+    held = _frequent_words(counts)
     own = {END: 0}
     for word in held:
         if word != END and len(own) <= OWN_CLASSES:
@@ -251,7 +280,13 @@ def score_texts(docs: DataFrame, training: Column, id_column: str = "doc_id", te
     class_sizes = np.log10(tokens_of + words_of + 1)
     class_share = (tokens_of + 1) / (tokens_of + 1).sum()
 
-    shared = spark.sparkContext.broadcast({"counts": {w: float(np.log10(n + 1)) for w, n in held.items()}, "own": own})
+    shared = spark.sparkContext.broadcast(
+        {
+            "place": {word: i for i, word in enumerate(held)},
+            "classes": np.array([*map(classes.of, held), 0], np.int16),
+            "logs": np.log10([*(n + 1 for n in held.values()), 1]),
+        }
+    )
     encoded = written(
         spark,
         "encoded_texts",
