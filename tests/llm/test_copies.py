@@ -6,9 +6,10 @@ import hashlib
 import random
 import re
 
+import duckdb
 import pytest
 
-from tillroll.llm import exact_dedup, simhash
+from tillroll.llm import exact_dedup, queries, simhash
 from tillroll.workspace import Workspace
 
 ODD = [(5, "a  b", "x"), (3, "a b", "x"), (3, "a b", "x"), (9, None, None), (8, "", "y"), (None, "a\tb", "y"), (7, " a b", "x")]
@@ -36,6 +37,38 @@ def test_later_batches_only_append_new_texts(make, index):
     assert index.digests().count() == before + 1
 
 
+def test_a_batch_whose_documents_were_lost_runs_again(spark, make):
+    path = Workspace(spark).fresh_path("test_index")
+    exact_dedup.drop_exact_duplicates(make(ODD[:2]), exact_dedup.DigestIndex(spark, path, 4), batch="monday").collect()
+
+    class Full(Exception):
+        pass
+
+    def deliver(session, fail: bool) -> list:
+        index = exact_dedup.DigestIndex(session, path, buckets=4)
+        kept = exact_dedup.drop_exact_duplicates(make(ODD), index, batch="tuesday")
+        index.close()
+        if fail:
+            raise Full
+        return sorted(r.doc_id for r in kept.collect())
+
+    with pytest.raises(Full):
+        deliver(spark, fail=True)
+    # Another session takes over; only texts of other batches are old.
+    assert deliver(spark.newSession(), fail=False) == [7, 8]
+    index = exact_dedup.DigestIndex(spark, path, buckets=4)
+    assert index.digests().count() == 3
+    assert exact_dedup.drop_exact_duplicates(make(ODD), index, batch="wednesday").count() == 0
+
+
+def test_copies_equal_their_sql(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    expected = duckdb.sql(exact_dedup.EXACT_DUPLICATES_SQL.replace("FROM documents", f"FROM '{folder}/documents.parquet'")).fetchall()
+    found = queries.document_copies(spark, folder).collect()
+    assert sorted((r.doc_id, r.keep_id, r.group_size, r.text_sha256) for r in found) == sorted(expected)
+    assert all(r.kept == (r.doc_id == r.keep_id) for r in found)
+
+
 def test_dropping_copies_keeps_all_columns(make, index):
     kept = exact_dedup.drop_exact_duplicates(make(ODD).withColumnRenamed("source", "digest"), index)
     assert kept.columns == ["doc_id", "text", "digest"]

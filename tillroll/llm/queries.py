@@ -46,7 +46,9 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def document_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Which document stays of each group of equal texts, against a digest index of this run's own."""
     index = exact_dedup.DigestIndex(spark, Workspace(spark).fresh_path("digest_index"))
-    return exact_dedup.exact_duplicates(documents(spark, folder), index).withColumnRenamed("id", "doc_id")
+    copies = exact_dedup.exact_duplicates(documents(spark, folder), index).withColumnRenamed("id", "doc_id")
+    index.close()
+    return copies
 
 
 def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
