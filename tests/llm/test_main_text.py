@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 from tillroll.llm.main_text import extract_pages, main_text
 
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style></head><body><nav><a href=/>Home</a></nav>
@@ -35,6 +37,39 @@ def test_comments_longer_than_the_article_go():
         assert main_text(page) == " ".join(["Some words, and more of them, in a row."] * 4)
 
 
+STORY = "<p>Some words, and more of them, in a row.</p>" * 3
+TEXT = "\n".join(["Some words, and more of them, in a row."] * 3)
+
+
+def test_a_form_around_the_page_stays_and_other_forms_go():
+    login = "<form class=login><p>Your name, please<input name=n><button>Go</button></form>"
+    for body in (f"<article>{STORY}</article>", f"<div>{STORY}</div>"):
+        assert main_text(f"<body><form action=/page><nav><a>Home</a></nav>{body}<select><option>One</select></form>") == TEXT
+        assert main_text(f"<body>{login}{body}{login}") == TEXT
+    assert main_text(f"<article>{STORY}{login}</article>") == TEXT
+
+
+def test_headers_and_paragraphs_of_the_article_stay():
+    assert main_text(f"<header><p>Site</p></header><main><header><h1>Title</h1></header>{STORY}</main>") == "Title\n" + TEXT
+    page = f'<article>{STORY}<p class="share-price">Shares rose.</p><p class="ad banner">Buy!</p>{STORY}</article>'
+    assert main_text(page) == f"{TEXT}\nShares rose.\n{TEXT}"
+
+
+def test_lists_of_sources_stay_and_menus_go():
+    sources = "<ul>" + "".join(f"<li><a href=/{i}>Report {i} of the committee on trade and fisheries</a></li>" for i in range(4)) + "</ul>"
+    listed = "\n".join(f"Report {i} of the committee on trade and fisheries" for i in range(4))
+    menu = "<ul><li><a>Home</a><li><a>News</a><li><a>Sport</a></ul>"
+    assert main_text(f"<article>{STORY}{sources}</article>") == f"{TEXT}\n{listed}"
+    assert main_text(f"<div>{menu}{STORY}{sources}</div>") == f"{TEXT}\n{listed}"
+
+
+def test_broken_markup_takes_linear_time():
+    page = "<article><p>" + "<b>x</i></p>" * 100_000
+    start = time.process_time()
+    assert len(main_text(page)) >= 100_000
+    assert time.process_time() - start < 20
+
+
 def test_short_sections_stay_beside_long_ones():
     words = "Some words, and more of them, in a row, " * 8
     sections = [f"<section>{f'<p>{words}{i}</p>' * n}</section>" for i, n in enumerate((60, 5, 1))]

@@ -10,6 +10,7 @@ container with its siblings that are like it or score well.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -20,12 +21,12 @@ from pyspark.sql import functions as F
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 PARAGRAPHS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd td th pre blockquote figcaption caption".split())
 CONTAINERS = frozenset(
-    "html body main article section div ul ol dl table tbody thead tfoot tr figure details summary address center".split()
+    "html body main article section div ul ol dl table tbody thead tfoot tr figure details summary address center form fieldset".split()
 )
 #: Elements that never hold article text.
 DROPPED = frozenset(
-    "head script style noscript template iframe object svg canvas audio video nav footer aside form button select "
-    "textarea dialog menu".split()
+    "head script style noscript template iframe object svg canvas audio video nav footer aside button select "
+    "textarea label legend output datalist dialog menu".split()
 )
 #: Words in a class, id or role that mark an element as something other than the article.
 UNWANTED = frozenset(
@@ -35,6 +36,8 @@ UNWANTED = frozenset(
 )
 #: Those of them whose elements can hold more text, or more articles, than the article that they follow.
 FOLLOWING = frozenset("comment comments disqus related recommended".split())
+#: A list of links with fewer characters each is a menu; longer ones name sources.
+MENU_LINK = 30
 #: From this many characters on, a paragraph shows that the article has begun.
 LONG = 100
 WANTED = frozenset("article main content post entry story text".split())
@@ -64,6 +67,8 @@ class PageTree(HTMLParser):
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
         self.here = _Element("html", None, False)
+        #: Open elements of each tag, so that a stray end tag needs no search.
+        self.open_tags = Counter({"html": 1})
         self.elements = [self.here]
         self.blocks: list[tuple[_Element, str]] = []
         self.run: list[str] = []
@@ -82,10 +87,14 @@ class PageTree(HTMLParser):
         """Close ``element`` and all that is open inside it."""
         if element.block is not self.here.block or element.tag in PARAGRAPHS or element.tag in CONTAINERS:
             self._end_block()
-        self.here = element.parent
+        while self.here is not element.parent:
+            self.open_tags[self.here.tag] -= 1
+            self.here = self.here.parent
 
     def _open(self, tags: set[str], stop: frozenset[str]) -> _Element | None:
         element = self.here
+        if not any(self.open_tags[tag] for tag in tags):
+            return None
         while element.parent is not None and element.tag not in stop:
             if element.tag in tags:
                 return element
@@ -114,20 +123,31 @@ class PageTree(HTMLParser):
         block = tag in PARAGRAPHS or tag in CONTAINERS
         self.here = _Element(tag, self.here, self._is_dropped(tag, attrs) or (bool(unwanted) and not block), unwanted)
         self.elements.append(self.here)
+        self.open_tags[tag] += 1
         names = self._names(attrs) if tag in CONTAINERS else ()
         if tag in ("article", "main") or any(n in WANTED for n in names):
             self.here.points += 25
 
+    def _in_article(self) -> bool:
+        return self.open_tags["article"] > 0 or self.open_tags["main"] > 0
+
     def _names(self, attrs: list[tuple[str, str | None]]) -> list[str]:
         return [w.lower() for k, v in attrs if k in ("class", "id", "role") and v for w in _NAMES.findall(v)]
 
     def _unwanted_names(self, tag: str, attrs: list[tuple[str, str | None]]) -> frozenset[str]:
         if tag in ("html", "body", "article", "main"):
             return frozenset()
+        if tag in PARAGRAPHS:
+            # A paragraph is named for what it says: one about a share price is no share button.
+            classes = (self._names([(k, word)]) for k, v in attrs for word in (v or "").split())
+            return frozenset(name for names in classes if names and UNWANTED.issuperset(names) for name in names)
         names = self._names(attrs)
         found = UNWANTED.intersection(names)
+        # Some sites put the whole page into one form; a smaller form holds no article.
+        if tag == "form":
+            found |= {"form"}
         # The header of a post holds its title, that of a site does not.
-        if found == {"header"} and (not TITLED.isdisjoint(names) or self._open({"article"}, frozenset()) is not None):
+        if found == {"header"} and (not TITLED.isdisjoint(names) or self._in_article()):
             return frozenset()
         return found
 
@@ -135,7 +155,7 @@ class PageTree(HTMLParser):
         if tag in DROPPED:
             return True
         if tag == "header":
-            return self._open({"article"}, frozenset()) is None
+            return not self._in_article()
         return any(k == "hidden" or (k == "aria-hidden" and v == "true") for k, v in attrs)
 
     def handle_endtag(self, tag: str) -> None:
@@ -225,7 +245,8 @@ def main_text(html: str | None) -> str:
         if element.dropped or element.parent is None:
             continue
         menu = element.tag in CONTAINERS and element.links >= 3 and _share_of_links(element) > 0.6
-        if menu and element is not best:
+        # An article's own lists of links belong to it.
+        if menu and element is not best and best.tag != "article" and element.size < MENU_LINK * element.links:
             continue
         if id(element.parent) in kept:
             kept.add(id(element))
