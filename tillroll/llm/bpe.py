@@ -189,6 +189,13 @@ class WordTokenizer:
         return ids.count(" "), ids[:-1], labels[:-1]
 
 
+    def decode(self, ids: list[int]) -> str:
+        """The labels of token ids, joined by one space; an unknown id is an error."""
+        added = {number: token for token, number in self.special.items()}
+        labels = self.automaton.labels
+        return " ".join(labels[i] if i in labels else added[i] for i in ids)
+
+
 def read_tokenizer(path: str) -> WordTokenizer:
     """Compile a tokenizer file that lies beside the program on the Spark driver."""
     with open(path, encoding="utf-8") as file:
@@ -217,6 +224,18 @@ def encode_column(text: Column, tables: Broadcast) -> Column:
     return encode(text)
 
 
+def decode_column(ids: Column, tables: Broadcast) -> Column:
+    """Text of an array of token ids, as ``encode_column`` gives it under ``decoded``; a null array gives an empty text."""
+
+    @F.arrow_udf("string")
+    def decode(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        tokenizer = WordTokenizer.of_tables(tables.value)
+        for batch in arrays:
+            yield pa.array([tokenizer.decode(ids.as_py() or []) for ids in batch], pa.string())
+
+    return decode(ids)
+
+
 def encode_documents(
     docs: DataFrame, tokenizer: WordTokenizer, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:

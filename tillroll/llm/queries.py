@@ -104,21 +104,24 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     return main_text.extract_pages(spark.read.parquet(f"{folder}/pages.parquet"))
 
 
-def encoded_documents(docs: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
-    """Token count and digests of the token ids and of the decoded text, for every document.
+def tokenizer() -> bpe.WordTokenizer:
+    """The word-level tokenizer in the folder that ``TOKENIZER_DIR`` names."""
+    return bpe.read_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
 
-    The tokenizer folder defaults to the one that ``TOKENIZER_DIR`` names.
-    """
-    path = os.path.join(tokenizer_folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    encoded = bpe.encode_documents(docs, bpe.read_tokenizer(path))
-    return encoded.select(
-        F.col("id").alias("doc_id"), "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
-    )
+
+def token_ids(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``n_tokens`` and the array ``ids`` of every document, ready for training."""
+    encoded = bpe.encode_documents(docs, tokenizer())
+    ids = F.when(F.col("n_tokens") > 0, F.split("ids", " ").cast("array<int>")).otherwise(F.array().cast("array<int>"))
+    return encoded.select(F.col("id").alias("doc_id"), "n_tokens", ids.alias("ids"))
 
 
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document encoded and decoded with the word-level BPE vocabulary."""
-    return encoded_documents(documents(spark, folder))
+    """Token count and digests of the token ids and of the decoded text, for every document."""
+    encoded = bpe.encode_documents(documents(spark, folder), tokenizer())
+    return encoded.select(
+        F.col("id").alias("doc_id"), "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
+    )
 
 
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
