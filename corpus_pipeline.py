@@ -1,7 +1,8 @@
-"""Corpus preparation from raw documents to token digests, one written table per stage.
+"""Corpus preparation from raw documents to token ids, one written table per stage.
 
 Toxic documents go first, then exact and near copies; the rest is mixed to the
-sources' target weights and encoded.
+sources' target weights and encoded.  Null texts count as empty, repeated rows
+as copies, and an empty table passes through every stage.
 """
 
 from __future__ import annotations
@@ -19,12 +20,15 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each exact text."""
-    return exact_dedup.drop_exact_duplicates(docs, exact_dedup.DigestIndex(spark, Workspace(spark).fresh_path("digest_index")))
+    """One document of each exact text: the one with the smallest id."""
+    index = exact_dedup.DigestIndex(spark, Workspace(spark).fresh_path("digest_index"))
+    kept = exact_dedup.drop_exact_duplicates(docs, index)
+    index.close()
+    return kept
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each near-duplicate group."""
+    """One document of each near-duplicate group: the one with the smallest id."""
     return simhash.drop_near_duplicates(docs)
 
 
@@ -34,8 +38,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token counts and digests of every document in the mix."""
-    return queries.encoded_documents(docs)
+    """Token ids of every document in the mix, one row for each time it is repeated."""
+    return queries.token_ids(docs)
 
 
 STAGES = [
