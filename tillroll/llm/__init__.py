@@ -2,6 +2,7 @@
 
 Toxicity, language identification, personal data, exact and near
 deduplication, source mixing, language-model scoring, main-text extraction,
-tokenization and nearest-neighbour search.  Each operator takes and returns
+tokenization, nearest-neighbour search, spelling variants, repeated passages
+and periodic runs.  Each operator takes and returns
 DataFrames; models are trained here from the given tables.
 """
