@@ -10,8 +10,10 @@ import duckdb
 TABLES = ("invoice_lines", "invoice_exports", "word_tags", "word_stems")
 
 
-def duckdb_rows(data_dir: str, sql: str):
+def duckdb_rows(data_dir: str, sql: str, given=None):
     con = duckdb.connect()
+    for name, df in (given or {}).items():
+        con.register(name, df.toArrow())
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
     cur = con.execute(sql)
@@ -45,9 +47,12 @@ def _sort_key(row, idx):
     return tuple((row[i] is None, str(row[i]) if row[i] is not None else "") for i in idx)
 
 
-def assert_same(df, data_dir: str, sql: str, key):
-    """Rows of ``df`` equal the SQL's rows, matched by the key columns (all columns when empty)."""
-    cols, expected = duckdb_rows(data_dir, sql)
+def assert_same(df, data_dir: str, sql: str, key, given=None):
+    """Rows of ``df`` equal the SQL's rows, matched by the key columns (all columns when empty).
+
+    ``given`` holds further tables the SQL reads, such as fitted segments, by name.
+    """
+    cols, expected = duckdb_rows(data_dir, sql, given)
     got = [tuple(_norm(v) for v in r) for r in df.select(*cols).collect()]
     expected = [tuple(_norm(v) for v in r) for r in expected]
     assert len(got) == len(expected), f"{len(got)} rows, expected {len(expected)}"

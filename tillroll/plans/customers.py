@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from itertools import combinations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..columns import CATEGORY_COLUMNS, CLUSTER_FEATURES
@@ -12,8 +12,10 @@ from ..operators import customers as CU
 from ..operators import segments as S
 from ..operators.kmeans import fit_kmeans_sweep, nearest_center
 from ..operators.linalg import fit_pca, project, variance_table
+from ..operators.preferences import product_preferences
+from ..operators.ranking import with_position
 from ..operators.silhouette import squared_silhouettes
-from .pipeline import pipeline_for
+from .pipeline import NET_BASKETS_SQL, pipeline_for
 
 Z_COLUMNS = tuple(f"z_{c}" for c in CLUSTER_FEATURES)
 
@@ -101,6 +103,13 @@ def order_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.order_segments(segment_profiles(spark, data_dir))
 
 
+def segment_product_preferences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products that each segment's customers buy more often than customers in general."""
+    p = pipeline_for(spark, data_dir)
+    training = p.net_lines().join(p.training_baskets().select("customer_id", "invoice_no"), ["customer_id", "invoice_no"], "left_semi")
+    return product_preferences(training, p.segments())
+
+
 def segment_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the customer segments separate: exact mean Euclidean silhouette on the z-scores.
 
@@ -131,10 +140,8 @@ def segment_silhouette_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     p = pipeline_for(spark, data_dir)
     assigned = _z_vectors(p).join(p.segments(), "customer_id")
     values = assigned.withColumn("silhouette", squared_silhouettes(assigned, "features", ["segment"])[0])
-    pos = F.row_number().over(Window.partitionBy("segment").orderBy("silhouette", "customer_id"))
-    return values.select(
-        "customer_id", F.col("segment").cast("int").alias("segment"), "silhouette", pos.cast("int").alias("position")
-    )
+    values = values.select("customer_id", F.col("segment").cast("int").alias("segment"), "silhouette")
+    return with_position(values, "segment", "silhouette", "customer_id").withColumn("position", F.col("position").cast("int"))
 
 
 def segment_k_sweep(spark: SparkSession, data_dir: str, ks=range(3, 16), n_init: int = 30) -> DataFrame:
@@ -165,3 +172,16 @@ def segment_k_sweep(spark: SparkSession, data_dir: str, ks=range(3, 16), n_init:
         return spark.createDataFrame(rows, "k int, inertia double, silhouette double, n_customers bigint")
 
     return p._table("segment_k_sweep", build, list(ks), n_init).orderBy("k")
+
+
+# Reference SQL (DuckDB) given the table ``segments`` of segment_customers.
+SEGMENT_PRODUCT_PREFERENCES_SQL = f"""WITH {NET_BASKETS_SQL},
+bought AS (
+  SELECT DISTINCT s.segment, n.customer_id, n.stock_code
+  FROM net n JOIN positive b USING (customer_id, invoice_no) JOIN segments s USING (customer_id)
+  WHERE b.basket_ts < TIMESTAMP '2011-10-01' AND n.quantity > n.quantity_canceled AND NOT regexp_matches(n.stock_code, '^[A-Za-z]')
+)
+SELECT b.segment, b.stock_code, count(*) AS n_buyers,
+       count(*) / (SELECT count(*) FROM segments s WHERE s.segment = b.segment) AS segment_share,
+       segment_share / ((SELECT count(*) FROM bought o WHERE o.stock_code = b.stock_code) / (SELECT count(*) FROM segments)) AS lift
+FROM bought b GROUP BY b.segment, b.stock_code"""

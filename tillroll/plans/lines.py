@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators import audit
 from ..operators import cancellations as C
 from ..operators import cleaning as CL
 from ..operators import explore as E
@@ -12,6 +13,11 @@ from ..operators import profiling as PR
 from .pipeline import CLEAN_LINES_SQL, INVOICE_TIME_SQL, pipeline_for
 
 
+def audit_invoice_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether invoice numbers, products and customers keep their formats and belong together one to one."""
+    return audit.audit_lines(pipeline_for(spark, data_dir).raw_lines())
+
+
 def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and columns of the raw invoice lines and of the clean lines."""
     p = pipeline_for(spark, data_dir)
@@ -192,3 +198,29 @@ SELECT true AS include_discount, line_id, customer_id, description, quantity FRO
 UNION ALL
 SELECT false, line_id, customer_id, description, quantity FROM unmirrored
 WHERE description IS DISTINCT FROM 'Discount'"""
+
+AUDIT_INVOICE_LINES_SQL = """WITH checked AS (
+  SELECT 'invoice_no_format' AS rule, invoice_no AS value, count(*) AS n,
+         NOT regexp_full_match(invoice_no, '[Cc]?[0-9]{6}') AS broken
+  FROM invoice_lines GROUP BY invoice_no
+  UNION ALL
+  SELECT 'cancellation_marker', invoice_no, count(*), (min(quantity) < 0) <> regexp_matches(invoice_no, '^[Cc]')
+  FROM invoice_lines GROUP BY invoice_no
+  UNION ALL
+  SELECT 'invoice_one_customer', invoice_no, count(*), count(DISTINCT customer_id) > 1 FROM invoice_lines GROUP BY invoice_no
+  UNION ALL
+  SELECT 'stock_code_format', stock_code, count(*), NOT regexp_full_match(stock_code, '[0-9]{5}')
+  FROM invoice_lines GROUP BY stock_code
+  UNION ALL
+  SELECT 'stock_code_one_product', stock_code, count(*), count(DISTINCT description) > 1 FROM invoice_lines GROUP BY stock_code
+  UNION ALL
+  SELECT 'product_one_stock_code', description, count(*), count(DISTINCT stock_code) > 1 FROM invoice_lines GROUP BY description
+  UNION ALL
+  SELECT 'customer_id_format', customer_id, count(*), NOT regexp_full_match(customer_id, '[0-9]{5}')
+  FROM invoice_lines GROUP BY customer_id
+  UNION ALL
+  SELECT 'customer_one_country', customer_id, count(*), count(DISTINCT country) > 1 FROM invoice_lines GROUP BY customer_id
+)
+SELECT rule, count(value) AS n_values, count(value) FILTER (broken) AS n_broken,
+       CAST(coalesce(sum(n) FILTER (broken AND value IS NOT NULL), 0) AS BIGINT) AS n_lines, min(value) FILTER (broken) AS example
+FROM checked GROUP BY rule"""

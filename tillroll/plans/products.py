@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from ..columns import CATEGORY_KEYWORD_STOP_WORDS
 from ..operators import keywords as K
+from ..operators import names
 from ..operators import products as P
 from ..operators.kmeans import fit_kmeans_sweep, nearest_center
 from ..operators.linalg import fit_pca, project, variance_table
+from ..operators.ranking import with_position
 from ..operators.silhouette import mean_silhouettes, sampled_silhouette, silhouette_values
 from .pipeline import CLEAN_LINES_SQL, KEYWORDS_SQL, NET_LINES_SQL, pipeline_for
 
@@ -120,8 +122,13 @@ def product_silhouette_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     p = pipeline_for(spark, data_dir)
     assigned = p.product_vectors().join(p.categories(), "description")
     vals = silhouette_values(assigned, "features", "category")
-    pos = F.row_number().over(Window.partitionBy("category").orderBy("silhouette", "description"))
-    return vals.select("description", "category", "silhouette", pos.cast("int").alias("position"))
+    ranked = with_position(vals.select("description", "category", "silhouette"), "category", "silhouette", "description")
+    return ranked.withColumn("position", F.col("position").cast("int"))
+
+
+def unify_product_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One name for each product, however its descriptions are written, and names that look alike."""
+    return names.unify_names(pipeline_for(spark, data_dir).clean_lines())
 
 
 def product_category_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -219,3 +226,32 @@ FROM bands b LEFT JOIN labels l USING (band)"""
 PRICE_BAND_COUNTS_SQL = f"""WITH {PRICE_BANDS_SQL}
 SELECT CAST(l.band AS INTEGER) AS band, l.label, count(b.description) AS n_products
 FROM labels l LEFT JOIN bands b USING (band) GROUP BY l.band, l.label"""
+
+# DuckDB's levenshtein counts bytes, so the letters outside ASCII become one byte each.
+UNIFY_PRODUCT_NAMES_SQL = f"""WITH RECURSIVE {CLEAN_LINES_SQL},
+described AS (
+  SELECT description, stock_code, trim(regexp_replace(upper(description), '[\\s\\p{{Z}}\\x0B\\x85]+', ' ', 'g')) AS form FROM clean
+),
+forms AS (
+  SELECT form, translate(form, '\u00c9\u00a3', '~^') AS bytes, list(DISTINCT stock_code) AS codes, count(*) AS n
+  FROM described WHERE form <> '' GROUP BY form
+),
+pairs AS (
+  SELECT a.form AS a, b.form AS b, list_has_any(a.codes, b.codes) AS same
+  FROM forms a JOIN forms b ON a.form <> b.form AND abs(length(a.form) - length(b.form)) <= 2 AND levenshtein(a.bytes, b.bytes) <= 2
+),
+reached AS (
+  SELECT form, form AS other FROM forms
+  UNION
+  SELECT r.form, p.b FROM reached r JOIN pairs p ON p.a = r.other AND p.same
+),
+named AS (
+  SELECT r.form, r.other AS product_name FROM reached r JOIN forms f ON f.form = r.other
+  QUALIFY row_number() OVER (PARTITION BY r.form ORDER BY f.n DESC, r.other) = 1
+),
+alike AS (
+  SELECT a AS product_name, list_sort(list(b)) AS look_alikes
+  FROM pairs WHERE a IN (SELECT product_name FROM named) AND b IN (SELECT product_name FROM named) GROUP BY a
+)
+SELECT DISTINCT d.description, n.product_name, coalesce(l.look_alikes, []) AS look_alikes
+FROM described d JOIN named n ON n.form = d.form LEFT JOIN alike l ON l.product_name = n.product_name"""
