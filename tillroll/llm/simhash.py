@@ -17,8 +17,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.components import connected_components
 from tillroll.llm.rows import documents_without, first_row, numbered, written
+from tillroll.operators.components import connected_components
 
 HASH_SEED = 42
 MAX_BITS = 3
