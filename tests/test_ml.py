@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from tillroll.operators import kmeans
 from tillroll.operators.kmeans import fit_kmeans, nearest_center, relabel_by_size
 from tillroll.operators.linalg import fit_pca, project
 from tillroll.operators.segments import standardize
@@ -99,3 +101,25 @@ def test_sampled_silhouette_reports_sample(six):
     row = sampled_silhouette(six, "id", sample_size=100).first()
     assert row["sample_size"] == 6 and row["metric"] == "euclidean"
     assert row["silhouette"] == pytest.approx(0.780684, abs=1e-6)
+
+
+def test_an_emptied_cluster_starts_again(spark, monkeypatch):
+    points = [[4.0, 10.0], [7.0, 1.0], [7.0, 3.0], [8.0, 0.0], [8.0, 3.0], [8.0, 7.0], [9.0, 11.0], [10.0, 5.0]]
+    # From these centres the third cluster loses all its points in the second step.
+    starts = [[10.0, 5.0], [8.0, 3.0], [7.0, 3.0]]
+
+    def pick(centers, step, *rest):
+        def run(batches):
+            list(batches)
+            yield pd.DataFrame({"r": [0], "key": [1.0], "x": [starts[step]]})
+
+        return run
+
+    monkeypatch.setattr(kmeans, "_pick", pick)
+    table = spark.createDataFrame([(p,) for p in points], "features array<double>")
+    fit = fit_kmeans(table, 3, n_init=1)
+    nearest = ((np.array(points)[:, None] - fit.centers) ** 2).sum(-1).argmin(1)
+    assert set(nearest) == {0, 1, 2}
+    # More clusters than distinct points: the surplus clusters stay empty.
+    monkeypatch.undo()
+    assert fit_kmeans(table.limit(1), 2, n_init=2).inertia == 0

@@ -182,6 +182,25 @@ def _collect_step(points: DataFrame, centers: np.ndarray, ks: np.ndarray, active
     return sums, cnt, inertia
 
 
+def _farthest_points(points: DataFrame, centers: np.ndarray, ks: np.ndarray, restarts) -> dict:
+    """Per restart: the point farthest from its nearest centre; none where every point is a centre."""
+
+    def run(batches):
+        best = {}
+        for X, _, _ in _batches(batches):
+            for r in restarts:
+                far = _sq_dist(X, centers[r, : ks[r]]).min(1)
+                i = int(far.argmax())
+                if far[i] > best.get(r, (0.0,))[0]:
+                    best[r] = (float(far[i]), X[i].tolist())
+        if best:
+            yield pd.DataFrame([(r, *found) for r, found in best.items()], columns=["r", "far", "x"])
+
+    found = points.mapInPandas(run, "r int, far double, x array<double>")
+    # The coordinates decide between points equally far away, so that reruns agree.
+    return {row["r"]: row["best"]["x"] for row in found.groupBy("r").agg(F.max(F.struct("far", "x")).alias("best")).collect()}
+
+
 def fit_kmeans(
     df: DataFrame,
     k: int,
@@ -255,6 +274,7 @@ def fit_kmeans_sweep(
                 break
             sums, cnt, _ = _collect_step(points, centers, k_of, active)
             still = []
+            emptied = {}
             for r in active:
                 kr = k_of[r]
                 new = centers[r, :kr].copy()
@@ -263,8 +283,16 @@ def fit_kmeans_sweep(
                 shift = float(((new - centers[r, :kr]) ** 2).sum())
                 centers[r, :kr] = new
                 n_iter[r] += 1
+                if not filled.all():
+                    emptied[int(r)] = int(np.flatnonzero(~filled)[0])
                 if shift > threshold:
                     still.append(r)
+            # A cluster that lost all its points starts again from the worst placed one.
+            if emptied:
+                for r, x in _farthest_points(points, centers, k_of, list(emptied)).items():
+                    centers[r, emptied[r]] = x
+                    still.append(r)
+                still = sorted(set(still))
             active = np.array(still, dtype=int)
         _, _, inertia = _collect_step(points, centers, k_of, np.arange(R))
         fits = {}

@@ -174,14 +174,39 @@ def segment_k_sweep(spark: SparkSession, data_dir: str, ks=range(3, 16), n_init:
     return p._table("segment_k_sweep", build, list(ks), n_init).orderBy("k")
 
 
-# Reference SQL (DuckDB) given the table ``segments`` of segment_customers.
+# Reference SQL (DuckDB), given the table ``categories`` of categorize_products.
+_SPEND_SQL = f"""{NET_BASKETS_SQL},
+spend AS (
+  SELECT n.line_id, n.customer_id, n.invoice_no, c.category,
+         {", ".join(f"CASE WHEN c.category = {i} THEN greatest(n.total_price, 0) ELSE 0 END AS categ_{i}" for i in range(5))}
+  FROM net n LEFT JOIN categories c ON c.description = n.description
+),
+category_baskets AS (
+  SELECT p.*, {", ".join(f"sum(s.categ_{i}) AS categ_{i}" for i in range(5))}
+  FROM positive p JOIN spend s USING (customer_id, invoice_no) GROUP BY ALL
+)"""
+
+CATEGORY_SPEND_LINES_SQL = f"WITH {_SPEND_SQL} SELECT line_id, category, COLUMNS('categ_.*') FROM spend"
+
+CATEGORY_BASKETS_SQL = f"WITH {_SPEND_SQL} SELECT * FROM category_baskets"
+
+CUSTOMER_CATEGORY_SHARES_SQL = f"""WITH {_SPEND_SQL}
+SELECT customer_id, {", ".join(f"100 * sum(categ_{i}) / sum(basket_price) AS categ_{i}" for i in range(5))}
+FROM category_baskets WHERE basket_ts < TIMESTAMP '2011-10-01' GROUP BY customer_id"""
+
+# Given the tables ``customers`` of build_customer_table and ``segments`` of segment_customers.
+SEGMENT_PROFILES_SQL = """SELECT segment, count(*) AS size, avg(COLUMNS(c.* EXCLUDE (customer_id))),
+       CAST(row_number() OVER (ORDER BY avg(c.total_spend), segment) AS INTEGER) AS spend_rank
+FROM customers c JOIN segments s ON s.customer_id = c.customer_id GROUP BY segment"""
+
 SEGMENT_PRODUCT_PREFERENCES_SQL = f"""WITH {NET_BASKETS_SQL},
 bought AS (
   SELECT DISTINCT s.segment, n.customer_id, n.stock_code
   FROM net n JOIN positive b USING (customer_id, invoice_no) JOIN segments s USING (customer_id)
   WHERE b.basket_ts < TIMESTAMP '2011-10-01' AND n.quantity > n.quantity_canceled AND NOT regexp_matches(n.stock_code, '^[A-Za-z]')
-)
-SELECT b.segment, b.stock_code, count(*) AS n_buyers,
-       count(*) / (SELECT count(*) FROM segments s WHERE s.segment = b.segment) AS segment_share,
-       segment_share / ((SELECT count(*) FROM bought o WHERE o.stock_code = b.stock_code) / (SELECT count(*) FROM segments)) AS lift
-FROM bought b GROUP BY b.segment, b.stock_code"""
+),
+sizes AS (SELECT segment, count(*) AS n_segment FROM segments GROUP BY segment),
+totals AS (SELECT stock_code, count(*) / (SELECT count(*) FROM segments) AS share FROM bought GROUP BY stock_code)
+SELECT segment, stock_code, count(*) AS n_buyers, count(*) / any_value(n_segment) AS segment_share,
+       count(*) / any_value(n_segment) / any_value(share) AS lift
+FROM bought JOIN sizes USING (segment) JOIN totals USING (stock_code) GROUP BY segment, stock_code"""

@@ -255,3 +255,17 @@ alike AS (
 )
 SELECT DISTINCT d.description, n.product_name, coalesce(l.look_alikes, []) AS look_alikes
 FROM described d JOIN named n ON n.form = d.form LEFT JOIN alike l ON l.product_name = n.product_name"""
+
+# Given the table ``categories`` of categorize_products.
+PRODUCT_CATEGORY_SIZES_SQL = "SELECT category, count(*) AS n_products FROM categories GROUP BY category"
+
+CATEGORY_KEYWORD_COUNTS_SQL = f"""WITH {KEYWORDS_SQL}
+SELECT k.category, v.keyword, count(c.description) AS n_products
+FROM (SELECT CAST(unnest(range(5)) AS INTEGER) AS category) k
+CROSS JOIN (SELECT keyword FROM vocabulary WHERE keyword NOT IN ('art', 'set', 'heart', 'pink', 'blue', 'tag')) v
+LEFT JOIN categories c ON c.category = k.category AND contains(c.description, upper(v.keyword))
+GROUP BY k.category, v.keyword"""
+
+CATEGORY_TOP_KEYWORDS_SQL = f"""SELECT category, CAST(rank AS INTEGER) AS rank, keyword, n_products FROM (
+  SELECT *, row_number() OVER (PARTITION BY category ORDER BY n_products DESC, keyword) AS rank FROM ({CATEGORY_KEYWORD_COUNTS_SQL})
+) WHERE rank <= 150"""
