@@ -151,3 +151,28 @@ def test_neighbours_reach_recall_and_skip_unusable_vectors(spark):
         order = sorted((i for i in range(1500) if i != query), key=lambda i: (-float(vectors[i] @ vectors[query]), i))
         hits += len(set(order[:10]) & set(ids))
     assert hits >= 0.9 * 10 * len(by_query)
+
+
+def test_a_short_foreign_passage_counts_among_many_languages():
+    # Made-up languages: each draws its words from a vocabulary of its own.
+    rng = random.Random(2)
+    words = [["".join(rng.choices("abcdefghijklmnop", k=5)) for _ in range(40)] for _ in range(30)]
+    model = language.fit_languages([" ".join(rng.choices(w, k=2_000)) for w in words], [f"l{i:02}" for i in range(30)])
+    text = " ".join(rng.choices(words[3], k=200) + rng.choices(words[7], k=12))
+    found = model.proportions(*language.trigram_counts(text, language.letter_table()))
+    assert set(found) == {3, 7}
+    assert found[7] == pytest.approx(12 / 212, abs=0.02)
+
+
+def test_many_model_spans_never_overlap_pattern_spans(monkeypatch):
+    # Made-up addresses; the stand-in model marks each twice, once overlapping the pattern's span.
+    text = "a@b.cd é@b.cd " * 20_000
+    spans = Counter()
+    for start in range(0, len(text), 14):
+        spans.update([("email", start, start + 6), ("email", start + 7, start + 13)])
+    monkeypatch.setattr(personal_data, "model_spans", lambda texts, tagger: [spans])
+    monkeypatch.setattr(personal_data, "is_valid", lambda kind, found: True)
+    base, found = personal_data.all_spans([text], None)[0]
+    assert len(base) == 20_000
+    assert len(found) == 40_000
+    assert all(a[2] <= b[1] for a, b in itertools.pairwise(found))

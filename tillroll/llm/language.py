@@ -85,7 +85,8 @@ class LanguageModel:
         penalty = OVERLAP * np.log(counts.sum() + 1) / 2
         alone = counts @ np.log(chances)
         best = int(alone.argmax())
-        if likelihood - alone[best] <= penalty * (len(chosen) - 1):
+        # No set of languages can win where all of them together gain at most one penalty.
+        if likelihood - alone[best] <= penalty:
             chosen, share, likelihood = [best], np.ones(1), float(alone[best])
         while len(chosen) > 1:
             out = int(share.argmin())

@@ -281,14 +281,16 @@ def all_spans(texts: list[str], tagger: CharacterTagger) -> list[tuple[list[Span
     results = []
     for text, votes in zip(texts, model_spans(texts, tagger), strict=True):
         base = pattern_spans(text)
-        taken = [(start, end) for _, start, end in base]
+        taken = bytearray(len(text))
+        for _, start, end in base:
+            taken[start:end] = b"\1" * (end - start)
         added = []
         for (kind, start, end), _ in sorted(votes.items(), key=lambda v: (-v[1], v[0][1] - v[0][2], v[0][1])):
             while start < end and text[end - 1] in " .,-":
                 end -= 1
-            if is_valid(kind, text[start:end]) and all(end <= a or b <= start for a, b in taken):
+            if is_valid(kind, text[start:end]) and not any(taken[start:end]):
                 added.append((kind, start, end))
-                taken.append((start, end))
+                taken[start:end] = b"\1" * (end - start)
         results.append((base, sorted(base + added, key=lambda s: (KINDS.index(s[0]), s[1]))))
     return results
 
