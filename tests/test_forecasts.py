@@ -7,6 +7,7 @@ import random
 
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.sql import functions as F
 
 from tillroll.operators import forecasts
 from tillroll.plans import forecasts as reports
@@ -43,6 +44,27 @@ def test_a_single_outcome_is_certain(spark, outcome):
     assert {r.probability for r in rows} == {float(outcome)}
 
 
+def test_expected_spend_keeps_the_total_and_survives_a_huge_account(spark, tmp_path):
+    # Made-up customers spend about what they spent before; one account is as large as all others together.
+    rng = random.Random(5)
+    customers = made_up_customers(spark, lambda *_: True).drop("returned")
+    spend = [(str(i), 400_000.0 if i == 7 else rng.choice([0.0, 1.0, 1.5]) * 100 * (i % 13)) for i in range(400)]
+    customers = customers.join(spark.createDataFrame(spend, "customer_id string, actual_spend double"), "customer_id")
+    customers = customers.withColumn("total_spend", F.greatest("actual_spend", F.lit(100.0))).cache()
+    forecasts.fit_spend_model(customers).save(f"{tmp_path}/model")
+    rows = forecasts.expected_spend(customers, PipelineModel.load(f"{tmp_path}/model")).collect()
+    assert sum(r.expected_spend for r in rows) == pytest.approx(sum(r.actual_spend for r in rows))
+    assert min(r.expected_spend for r in rows) >= 0
+    median = sorted(r.actual_spend for r in rows)[len(rows) // 2]
+    assert sum(abs(r.expected_spend - r.actual_spend) for r in rows) < sum(abs(median - r.actual_spend) for r in rows)
+
+
+def test_nobody_spends_again(spark):
+    customers = made_up_customers(spark, lambda *_: False).drop("returned").withColumn("actual_spend", F.lit(0.0))
+    rows = forecasts.expected_spend(customers, forecasts.fit_spend_model(customers)).collect()
+    assert {r.expected_spend for r in rows} == {0.0}
+
+
 def test_next_products(spark):
     # Half of the made-up customers always buy their own product; everyone buys from the same 25 now and then.
     rng = random.Random(8)
@@ -80,6 +102,13 @@ def test_reports_keep_their_promises(spark, data_root):
     train = [r for r in rows if r.split == "train"]
     assert abs(sum(r.probability for r in train) - sum(r.returned for r in train)) < 0.05 * len(train)
     assert len({r.customer_id for r in rows}) == len(rows) == pipeline_for(spark, folder).customers().count()
+    spend = reports.forecast_customer_spend(spark, folder)
+    assert spend.count() == len(rows)
+    expected, actual = spend.where("split = 'train'").agg(F.sum("expected_spend"), F.sum("actual_spend")).first()
+    assert expected == pytest.approx(actual, rel=0.1)
+    later = pipeline_for(spark, folder).split_baskets().where("split = 'holdout'")
+    known = later.join(spend, "customer_id", "left_semi").agg(F.sum("basket_price")).first()[0]
+    assert spend.agg(F.sum("actual_spend")).first()[0] == pytest.approx(known)
     assert {r["rank"] for r in reports.anticipate_purchases(spark, folder).collect()} == set(range(1, 11))
     shares = pipeline_for(spark, folder).report("purchase_forecast")
     assert shares["model"] >= 0.9 * shares["best_sellers"]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from sqlcheck import assert_same
 from tillroll.operators import products, segments
-from tillroll.operators.classify import MODEL_NAMES
+from tillroll.operators.classify import MODEL_NAMES, agreement
 from tillroll.plans import classifiers as K
 from tillroll.plans import customers as C
 from tillroll.plans import products as P
@@ -73,6 +73,25 @@ def test_component_pairs_hold_each_customers_scores(spark, data_root, fitted):
     assert pairs.join(fitted["segments"], ["customer_id", "segment"], "left_anti").count() == 0
 
 
+def test_backtest_covers_customers_of_both_periods(spark, data_root, fitted):
+    rows = K.backtest_segment_models(spark, f"{data_root}/sf0.001").collect()
+    p = pipeline_for(spark, f"{data_root}/sf0.001")
+    both = fitted["segments"].join(p.holdout_baskets(), "customer_id", "left_semi")
+    sizes = [r["count"] for r in both.groupBy("segment").count().collect()]
+    assert [r.model for r in rows] == list(MODEL_NAMES)
+    assert {(r.n_customers, r.majority_share) for r in rows} == {(sum(sizes), max(sizes) / sum(sizes))}
+    # The best saved model also labels the customers of the holdout period in a report of its own.
+    scored = K.score_holdout_customers(spark, f"{data_root}/sf0.001").withColumnRenamed("segment", "found")
+    right = scored.join(fitted["segments"], "customer_id").where("found = segment").count()
+    assert right == next(r.n_correct for r in rows if r.model == K.best_model_name(spark, f"{data_root}/sf0.001"))
+
+
+def test_agreement_counts(spark):
+    predictions = spark.createDataFrame([(0, 0), (0, 1), (0, 0), (1, 1)], "label int, prediction int")
+    assert tuple(agreement(predictions).first()) == (4, 3, 0.75, 0.75)
+    assert tuple(agreement(predictions.limit(0)).first()) == (0, 0, None, None)
+
+
 def test_product_vectors_hold_keywords_then_price_band(spark):
     names = spark.createDataFrame([("RED MUG",), ("LAMP",)], "description string")
     flags = spark.createDataFrame([("RED MUG", 0), ("RED MUG", 2)], "description string, feature_index int")

@@ -478,6 +478,23 @@ def accuracy_by_split(predictions: DataFrame) -> DataFrame:
     )
 
 
+def agreement(predictions: DataFrame) -> DataFrame:
+    """One row: how many customers were tested, how many of them rightly, and the share of their largest segment.
+
+    Both shares are null if nobody was tested.
+    """
+    right = F.count_if(F.col("prediction") == F.col("label"))
+    totals = predictions.groupBy("label").agg(F.count("*").alias("n"), right.alias("right")).agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("n_customers"), F.coalesce(F.sum("right"), F.lit(0)).alias("n_correct"), F.max("n").alias("most")
+    )
+    return totals.select(
+        "n_customers",
+        "n_correct",
+        F.try_divide("n_correct", "n_customers").alias("holdout_accuracy"),
+        F.try_divide("most", "n_customers").alias("majority_share"),
+    )
+
+
 def confusion_matrix(predictions: DataFrame) -> DataFrame:
     """True x predicted counts over every pair of labels seen as true or predicted, zeros included."""
     counts = predictions.groupBy(F.col("label").alias("true_label"), F.col("prediction").alias("predicted_label")).agg(

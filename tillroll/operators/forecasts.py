@@ -1,4 +1,4 @@
-"""What customers do next: who comes back, and which products each one buys."""
+"""What customers do next: who comes back, how much they spend, and which products each one buys."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import IsotonicRegression, LinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,6 +15,8 @@ from .baskets import BASKET_KEYS
 
 #: Features whose size matters by order of magnitude, and those used as they are.
 SKEWED_FEATURES = ("n_baskets", "min_basket", "max_basket", "mean_basket", "total_spend", "days_since_last", "days_since_first")
+#: Spend below this size counts as about equal when typical spend is fitted by order of magnitude.
+SMALL_SPEND = 100.0
 #: Best-selling products that every customer may be offered besides its own.
 BEST_SELLERS = 20
 PRODUCT_FEATURES = ("owned", "visits", "visit_share", "since", "popularity", "owned_popularity")
@@ -29,15 +32,18 @@ def _chance(scored: DataFrame):
     return vector_to_array("probability")[1]
 
 
+def _customer_features() -> tuple[SQLTransformer, list[str]]:
+    logs = ", ".join(f"log1p({c}) AS log_{c}" for c in SKEWED_FEATURES)
+    return SQLTransformer(statement=f"SELECT *, {logs} FROM __THIS__"), [f"log_{c}" for c in SKEWED_FEATURES] + list(CATEGORY_COLUMNS)
+
+
 def fit_return_model(customers: DataFrame) -> PipelineModel:
     """A model of the probability that ``returned`` is true, from the columns of the customer table.
 
     If all rows have the same outcome, the model always predicts that one.
     """
-    logs = ", ".join(f"log1p({c}) AS log_{c}" for c in SKEWED_FEATURES)
-    features = [f"log_{c}" for c in SKEWED_FEATURES] + list(CATEGORY_COLUMNS)
-    stages = [SQLTransformer(statement=f"SELECT *, {logs} FROM __THIS__"), *_probability_model(features)]
-    return Pipeline(stages=stages).fit(customers.withColumn("label", F.col("returned").cast("double")))
+    logs, features = _customer_features()
+    return Pipeline(stages=[logs, *_probability_model(features)]).fit(customers.withColumn("label", F.col("returned").cast("double")))
 
 
 def return_probability(customers: DataFrame, model: PipelineModel) -> DataFrame:
@@ -46,6 +52,28 @@ def return_probability(customers: DataFrame, model: PipelineModel) -> DataFrame:
     return scored.withColumn("chance", _chance(scored)).select(*customers.columns, F.col("chance").alias("probability"))
 
 
+def fit_spend_model(customers: DataFrame) -> PipelineModel:
+    """A model of ``actual_spend`` (0 or more), from the columns of the customer table.
+
+    A linear model of the logarithm ranks customers by typical spend, so a few
+    huge accounts don't bend it.  An isotonic fit then turns the typical into
+    the mean spend, which keeps the total and never falls below 0.
+    """
+    logs, features = _customer_features()
+    stages = [
+        logs,
+        VectorAssembler(inputCols=features, outputCol="features"),
+        LinearRegression(featuresCol="features", labelCol="log_spend", predictionCol="typical", regParam=0.001),
+        IsotonicRegression(featuresCol="typical", labelCol="actual_spend", predictionCol="expected_spend"),
+    ]
+    return Pipeline(stages=stages).fit(customers.withColumn("log_spend", F.log(F.col("actual_spend") + SMALL_SPEND)))
+
+
+def expected_spend(customers: DataFrame, model: PipelineModel) -> DataFrame:
+    """``customers`` with the model's ``expected_spend``."""
+    return model.transform(customers).select(*customers.columns, "expected_spend")
+
+
 def product_purchases(net_lines: DataFrame, baskets: DataFrame) -> DataFrame:
     """``customer_id``, ``invoice_no``, ``stock_code`` and ``day`` of the products kept in the given timed baskets."""
     kept = net_lines.where((F.col("quantity") > F.col("quantity_canceled")) & ~F.col("stock_code").rlike("^[A-Za-z]"))

@@ -1,4 +1,4 @@
-"""Reports that look ahead: returning customers and their next products, after the time split."""
+"""Reports that look ahead: returning customers, their spend and their next products, after the time split."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.numeric import exact_sum
 from ..operators import classify as M
 from ..operators import forecasts as N
 from .pipeline import pipeline_for
@@ -33,6 +34,27 @@ def predict_returning_customers(spark: SparkSession, data_dir: str) -> DataFrame
     return p._table("returning_customers", build)
 
 
+def forecast_customer_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each training customer spends after the cutoff, beside what a saved model expects.
+
+    The model learns from the customers of the 'train' split.  Holdout baskets
+    only set the actual spend, which is 0 for customers that stay away.
+    """
+    p = pipeline_for(spark, data_dir)
+
+    def build():
+        later = p.split_baskets().where("split = 'holdout'").groupBy("customer_id").agg(exact_sum("basket_price").alias("later"))
+        customers = p.customers().join(later, "customer_id", "left").withColumn("actual_spend", F.coalesce("later", F.lit(0.0))).drop("later")
+        customers = M.split_train_test(customers, test_size=p.settings.test_size, seed=p.settings.split_seed)
+        train = customers.where("split = 'train'")
+        if train.isEmpty():
+            return customers.select("customer_id", "split", "actual_spend", F.lit(0.0).alias("expected_spend"))
+        path = p.ws.saved("spend_model", p._key(), lambda path: N.fit_spend_model(train).save(path))
+        return N.expected_spend(customers, PipelineModel.load(path)).select("customer_id", "split", "actual_spend", "expected_spend")
+
+    return p._table("customer_spend_forecast", build)
+
+
 def anticipate_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten products each training customer will most likely buy after the cutoff, by a saved model.
 
