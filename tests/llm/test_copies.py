@@ -114,3 +114,14 @@ def test_linked_fingerprints_are_found_at_every_distance(spark):
     links = simhash.link_fingerprints(spark.createDataFrame([(c,) for c in codes], "code long")).collect()
     expected = {(a, b) for a in codes for b in codes if a < b and (a ^ b).bit_count() <= 3}
     assert {(min(r), max(r)) for r in links} == expected
+
+
+def test_links_within_a_half_that_many_fingerprints_share(spark):
+    rng = random.Random(2)
+    base = [rng.getrandbits(32) for _ in range(150)]
+    low = {c ^ sum(1 << b for b in rng.sample(range(32), d)) for c in base for d in range(5)}
+    # Some lie in a neighbouring half, one bit away; others share their low half instead.
+    codes = {(77 ^ (rng.random() < 0.2)) << 32 | c for c in low} | {c << 31 | 5 for c in low}
+    expected = {(a, b) for a in codes for b in codes if a < b and (a ^ b).bit_count() <= 3}
+    links = simhash.link_fingerprints(spark.createDataFrame([(c,) for c in codes], "code long"), large_half=50).collect()
+    assert {(min(r), max(r)) for r in links} == expected

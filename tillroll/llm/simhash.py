@@ -4,7 +4,8 @@ A text's 64-bit fingerprint is the bitwise majority over the hashes of its
 word shingles.  Two fingerprints within ``MAX_BITS`` differing bits share at
 least one half that differs in one bit or none.  So each half is a hash table:
 a fingerprint looks up its own half and that half with one bit changed, and the
-matches' complete distance is checked.
+matches' complete distance is checked.  Where many fingerprints share a half,
+the other half is looked up in the same way by its own two halves.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ from tillroll.operators.components import connected_components
 HASH_SEED = 42
 MAX_BITS = 3
 BLOCK = 1 << 16
+#: Fingerprints that may share a half before it is split by the other half.
+LARGE_HALF = 1_000
 
 
 def fingerprint(text: bytes | None, shingle_words: int = 3) -> int:
@@ -77,18 +80,39 @@ def _lookups(codes: DataFrame) -> DataFrame:
     )
 
 
-def link_fingerprints(codes: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
+def _cells(rows: DataFrame, code: str, flips: list[int]) -> DataFrame:
+    """Adds ``part`` and ``segment``: where to look within a half.
+
+    A ``large`` half is split by each 16-bit part of the other half, with every
+    one of ``flips`` applied.  Any other half is a single cell.
+    """
+    other = F.when(F.col("half") == 0, F.col(code)).otherwise(F.shiftrightunsigned(code, 32))
+    split = [
+        F.struct(F.lit(part).alias("part"), F.shiftrightunsigned(other, 16 * part).bitwiseAND(0xFFFF).bitwiseXOR(F.lit(flip)).alias("segment"))
+        for part in (0, 1)
+        for flip in flips
+    ]
+    whole = F.array(F.struct(F.lit(-1).alias("part"), F.lit(0).cast("long").alias("segment")))
+    return rows.select("*", F.inline(F.when(F.col("large"), F.array(*split)).otherwise(whole)))
+
+
+def link_fingerprints(codes: DataFrame, max_bits: int = MAX_BITS, large_half: int = LARGE_HALF) -> DataFrame:
     """Pairs (``a``, ``b``) of distinct fingerprints at most ``max_bits`` (up to 3) bits apart.
 
     ``codes`` has one row per distinct fingerprint, column ``code``.  A pair
-    that is close in both halves appears twice.
+    that is close in more than one part appears more than once.  Halves shared
+    by more than ``large_half`` fingerprints are split, which loses no pair: of
+    three differing bits, one part of the other half holds at most one.
     """
     if not 0 <= max_bits <= 3:
         raise ValueError("two halves with balls of radius one find distances up to 3")
     looked = _lookups(codes)
     table = looked.where("same").select("half", "value", F.col("a").alias("b"))
+    large = table.groupBy("half", "value").count().where(F.col("count") > large_half).select("half", "value", F.lit(True).alias("large"))
+    looked = _cells(looked.join(large, ["half", "value"], "left"), "a", [0, *(1 << bit for bit in range(16))])
+    table = _cells(table.join(large, ["half", "value"], "left"), "b", [0])
     near = (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits) & (~F.col("same") | (F.col("a") < F.col("b")))
-    return looked.join(table, ["half", "value"]).where(near).select("a", "b")
+    return looked.drop("large").join(table.drop("large"), ["half", "value", "part", "segment"]).where(near).select("a", "b")
 
 
 def _grouped(rows: DataFrame, max_bits: int) -> DataFrame:
