@@ -39,6 +39,20 @@ def test_toxic_documents_and_their_sentences_are_found(spark):
     assert toxicity.score_toxicity(table, toxicity.train_toxicity(table.where("false"))).where("predicted = 1").count() == 0
 
 
+def test_worst_passages_equal_trying_every_start():
+    rng = random.Random(4)
+    texts = [sorted(rng.sample(range(300), rng.randrange(1, 200))) for _ in range(30)]
+    evidence = np.array([rng.randrange(9) for places in texts for _ in places], dtype=float)
+    place = np.array([(d << 32) + n for d, places in enumerate(texts) for n in places])
+    starts = np.cumsum([0, *map(len, texts)])
+    first = np.searchsorted(place, place - toxicity.PASSAGE, "right")
+    worst, inside = toxicity._worst_passages(evidence, first, starts[:-1])
+    for d, places in enumerate(texts):
+        found = dict(zip(places, evidence[starts[d] : starts[d + 1]], strict=True))
+        sums = [sum(e for n, e in found.items() if end - toxicity.PASSAGE < n <= end) for end in range(300)]
+        assert worst[d] == max(sums) == evidence[starts[d] : starts[d + 1]][inside[starts[d] : starts[d + 1]]].sum()
+
+
 def test_length_alone_does_not_make_a_text_toxic():
     rng = random.Random(4)
     plain = ["mona", "tako", "lisel", "rendir", "takpum", "monsel"]

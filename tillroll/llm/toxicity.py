@@ -1,11 +1,11 @@
 """Toxicity by multiple-instance learning.
 
 Labels exist for documents only.  Each sentence gets a logistic score from its
-words, and a document is toxic unless every sentence is clean (noisy-or).
-Sentences without a known feature say nothing and stay out of it.
-Training on document labels therefore teaches the sentence scores, which then
-point out the offending sentences.  A scored document is as toxic as its worst
-passage, so stray mild words do not add up over the length of a book.
+words, and a passage is toxic unless every sentence in it is clean (noisy-or).
+Sentences without a known feature say nothing and stay out of it.  A document
+is as toxic as its worst passage, so stray mild words do not add up over the
+length of a book.  Training on document labels by the same rule teaches the
+sentence scores, which then point out the offending sentences.
 """
 
 from __future__ import annotations
@@ -78,8 +78,23 @@ class SentenceModel:
         return float(1 - np.exp(-worst)), found
 
 
+def _worst_passages(evidence: np.ndarray, first: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Evidence of each document's worst passage, and which sentences lie in one.
+
+    The passage that ends at sentence i begins at ``first[i]``; documents begin
+    at ``starts``.
+    """
+    total = np.append(0, np.cumsum(evidence))
+    passages = total[1:] - total[first]
+    worst = np.maximum.reduceat(passages, starts)
+    ends = np.flatnonzero(passages == np.repeat(worst, np.diff(np.append(starts, len(first)))))
+    ends = ends[np.unique(np.searchsorted(starts, ends, "right"), return_index=True)[1]]
+    borders = np.bincount(first[ends], minlength=len(first) + 1) - np.bincount(ends + 1, minlength=len(first) + 1)
+    return worst, np.cumsum(borders)[:-1] > 0
+
+
 def fit_sentences(texts: list[str], labels: list[int], rounds: int = 120, decay: float = 2e-4) -> SentenceModel:
-    """Fit sentence scores to document labels by noisy-or likelihood (Adam, all documents per step)."""
+    """Fit sentence scores to document labels by noisy-or likelihood of the worst passage (Adam, all documents per step)."""
     truth = np.asarray(labels, dtype=float)
     seen = {0: Counter(), 1: Counter()}
     for text, label in zip(texts, labels, strict=True):
@@ -90,9 +105,9 @@ def fit_sentences(texts: list[str], labels: list[int], rounds: int = 120, decay:
     index = {f: i for i, f in enumerate(telling)}
     seen.clear()
     known: dict[str, list[int]] = {}
-    owner, at, word = array("q"), array("q"), array("q")
+    owner, place, at, word = array("q"), array("q"), array("q"), array("q")
     for d, text in enumerate(texts):
-        for sentence in SENTENCE.findall(text):
+        for n, sentence in enumerate(SENTENCE.findall(text)):
             before = len(word)
             for w in set(WORD.findall(sentence.lower())):
                 ids = known.get(w)
@@ -103,17 +118,23 @@ def fit_sentences(texts: list[str], labels: list[int], rounds: int = 120, decay:
                     at.extend([len(owner)] * len(ids))
             if len(word) > before:
                 owner.append(d)
-    owner, at, word = (np.frombuffer(x, dtype=np.int64) if len(x) else np.zeros(0, np.int64) for x in (owner, at, word))
+                place.append((d << 32) + n)
+    if not owner:
+        return SentenceModel(-7.0, {})
+    owner, place, at, word = (np.frombuffer(x, dtype=np.int64) for x in (owner, place, at, word))
+    first = np.searchsorted(place, place - PASSAGE, "right")
+    told, starts = np.unique(owner, return_index=True)
     weights, base = np.zeros(len(index) + 1), -7.0
     weights[-1] = base
     mean, square = np.zeros_like(weights), np.zeros_like(weights)
     for step in range(1, rounds + 1):
         odds = weights[-1] + np.bincount(at, weights[word], len(owner))
         chance = 1 / (1 + np.exp(-odds))
-        clean = np.bincount(owner, -np.logaddexp(0, odds), len(texts))
-        toxic = np.clip(-np.expm1(clean), 1e-9, 1)
+        worst, inside = _worst_passages(np.logaddexp(0, odds), first, starts)
+        toxic = np.zeros(len(texts))
+        toxic[told] = np.clip(-np.expm1(-worst), 1e-9, 1)
         # Gradient of the log-likelihood in each sentence's log-odds.
-        slope = np.where(truth[owner] == 1, chance * ((1 - toxic) / toxic)[owner], -chance)
+        slope = inside * np.where(truth[owner] == 1, chance * (1 / toxic[owner] - 1), -chance)
         gradient = np.append(np.bincount(word, slope[at], len(index)), slope.sum()) / max(1, len(texts))
         gradient[:-1] -= decay * np.sign(weights[:-1])
         mean = 0.9 * mean + 0.1 * gradient
