@@ -83,8 +83,10 @@ def customer_component_pairs(spark: SparkSession, data_dir: str, n_components: i
 
 
 def segment_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Segment of every customer by k-means on the z-scores."""
-    return pipeline_for(spark, data_dir).segments()
+    """Segment of every customer by k-means on the z-scores; the report ``segments`` tells how well they separate."""
+    p = pipeline_for(spark, data_dir)
+    p.segment_report()
+    return p.segments()
 
 
 def segment_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,18 +116,17 @@ def segment_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the customer segments separate: exact mean Euclidean silhouette on the z-scores.
 
     One row: number of segments and customers, k-means inertia and the mean
-    silhouette over all customers, as reported when the segments were built.
+    silhouette over all customers.
     """
     p = pipeline_for(spark, data_dir)
-    segments = p.segments()
-    fit = p.report("segments") or {}
+    segments, fit = p.segments(), p.segment_report()
     return segments.agg(
         F.countDistinct("segment").cast("int").alias("n_segments"), F.count(F.lit(1)).alias("n_customers")
     ).select(
         "n_segments",
         "n_customers",
-        F.lit(fit.get("inertia")).cast("double").alias("inertia"),
-        F.lit(fit.get("silhouette", 0.0)).cast("double").alias("silhouette"),
+        F.lit(fit["inertia"]).cast("double").alias("inertia"),
+        F.lit(fit["silhouette"]).cast("double").alias("silhouette"),
         F.lit("euclidean").alias("metric"),
     )
 

@@ -213,13 +213,26 @@ class InvoicePipeline:
         def build():
             s = self.settings
             assigned, fit = S.segment_customers(self.zscores(), k=s.segment_k, n_init=s.segment_n_init, seed=s.seed)
-            report = {"inertia": fit.inertia, "k": int(fit.centers.shape[0])}
-            report["silhouette"] = mean_silhouette(assigned, "features", "segment")
-            self.ws.put_report("segments", self._key(), report)
+            self.ws.put_report("segments", self._key(), {"inertia": fit.inertia, "k": int(fit.centers.shape[0])})
             return assigned.select("customer_id", "segment")
 
         return self._table("segments", build)
 
+    def segment_report(self) -> dict:
+        """Inertia, number and exact silhouette of the segments.
+
+        The silhouette compares all pairs of customers, so it is worked out
+        only here and not for every report that needs the segments.
+        """
+        with self._lock:
+            segments, report = self.segments(), self.report("segments")
+            if "silhouette" not in report:
+                features = S.feature_array([f"z_{c}" for c in CLUSTER_FEATURES]).alias("features")
+                assigned = self.zscores().join(segments, "customer_id").select("segment", features)
+                report["silhouette"] = mean_silhouette(assigned, "features", "segment")
+                self.ws.put_report("segments", self._key(), report)
+            return report
+
     # -- classifiers -----------------------------------------------------
     def classifier_data(self) -> DataFrame:
         def build():
