@@ -108,7 +108,9 @@ def link_fingerprints(codes: DataFrame, max_bits: int = MAX_BITS, large_half: in
         raise ValueError("two halves with balls of radius one find distances up to 3")
     looked = _lookups(codes)
     table = looked.where("same").select("half", "value", F.col("a").alias("b"))
-    large = table.groupBy("half", "value").count().where(F.col("count") > large_half).select("half", "value", F.lit(True).alias("large"))
+    shared = table.groupBy("half", "value").count().where(F.col("count") > large_half)
+    # Written first: Spark then knows its size, and does not shuffle the lookups for a table that is small.
+    large = written(codes.sparkSession, "large_halves", shared.select("half", "value", F.lit(True).alias("large")))
     looked = _cells(looked.join(large, ["half", "value"], "left"), "a", [0, *(1 << bit for bit in range(16))])
     table = _cells(table.join(large, ["half", "value"], "left"), "b", [0])
     near = (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits) & (~F.col("same") | (F.col("a") < F.col("b")))
