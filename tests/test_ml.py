@@ -81,6 +81,19 @@ def test_more_restarts_never_worse(spark):
     assert many.inertia <= one.inertia + 1e-9
 
 
+def test_few_points_take_one_task_per_pass(spark, monkeypatch):
+    parts, collect = [], kmeans._collect_step
+
+    def step(points, *rest):
+        parts.append(points.rdd.getNumPartitions())
+        return collect(points, *rest)
+
+    monkeypatch.setattr(kmeans, "_collect_step", step)
+    table = spark.range(300).select(F.array(F.col("id") % 17, F.col("id") % 5).cast("array<double>").alias("features"))
+    fit_kmeans(table, 3, n_init=2)
+    assert set(parts) == {1}
+
+
 def test_pca_ratios_and_centred_scores(six):
     pca = fit_pca(six)
     assert pca.ratios() == pytest.approx([0.9854, 0.0146], abs=1e-4)
