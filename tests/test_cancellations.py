@@ -139,3 +139,4 @@ def test_first_copy_keeps_lowest_line_id(spark):
     )
     assert sorted(r["line_id"] for r in CL.clean_lines(raw).collect()) == [3, 4]
     assert CL.count_duplicates(CL.drop_missing(raw)).first().asDict() == {"n_rows": 4, "n_duplicates": 2}
+    assert CL.cleaning_report(raw, CL.clean_lines(raw)) == {"rows": 5, "removed_anonymous": 1, "removed_repeated": 2}
