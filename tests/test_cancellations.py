@@ -59,6 +59,11 @@ def test_every_status(lines):
     }
 
 
+def test_only_purchases_with_a_later_return_are_searched(lines):
+    cancels = C.cancellation_lines(lines).withColumnRenamed("invoice_ts", "ts")
+    assert {r["value"] for r in C.returned_purchases(lines, cancels).collect()} == {1, 4, 6, 7, 8}
+
+
 def test_net_lines_and_baskets(lines):
     net = C.apply_cancellations(lines, C.match_cancellations(lines))
     totals = {r["line_id"]: r["total_price"] for r in net.collect()}
