@@ -136,3 +136,14 @@ def test_an_emptied_cluster_starts_again(spark, monkeypatch):
     # More clusters than distinct points: the surplus clusters stay empty.
     monkeypatch.undo()
     assert fit_kmeans(table.limit(1), 2, n_init=2).inertia == 0
+
+
+def test_kmeans_pass_needs_no_shuffle(spark):
+    points = spark.createDataFrame([([float(i)], 1.0, i) for i in range(9)], "x array<double>, w double, _h long")
+    spark.sparkContext.setJobGroup("kmeans-pass", "one pass")
+    sums, sizes, inertia = kmeans._collect_step(points, np.array([[[1.0], [7.0]]]), np.array([2]), np.array([0]))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    stages = [stage for job in tracker.getJobIdsForGroup("kmeans-pass") for stage in tracker.getJobInfo(job).stageIds]
+    assert len(stages) == 1
+    assert sums.sum() == 36 and sizes.sum() == 9 and inertia[0] == sum(min((i - 1) ** 2, (i - 7) ** 2) for i in range(9))
