@@ -8,6 +8,7 @@ from pyspark.ml.classification import LinearSVC
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
+from tillroll.operators import classify
 from tillroll.operators.classify import LinearSVMOneVsOne
 
 COLS = ["a", "b"]
@@ -65,3 +66,20 @@ def test_single_label_predicts_it(spark):
     df = spark.createDataFrame([("x", 1.0, 2.0, 4), ("y", 3.0, 1.0, 4)], "customer_id string, a double, b double, label int")
     model = LinearSVMOneVsOne(COLS).fit(df)
     assert {r["prediction"] for r in model.transform(df).collect()} == {4}
+
+
+def test_few_training_rows_take_one_task(spark):
+    parts = []
+
+    class Recorder(classify.Logistic):
+        def estimator(self, n_train):
+            return self
+
+        def fit(self, train):
+            if "features" not in train.columns:
+                return super().fit(train)
+            parts.append((train.rdd.getNumPartitions(), train.count()))
+
+    rows = spark.range(60, numPartitions=6).select((F.col("id") % 2).alias("label"), F.col("id").cast("double").alias("a"))
+    Recorder(["a"]).fit(rows)
+    assert parts == [(1, 60)]
