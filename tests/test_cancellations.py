@@ -105,6 +105,22 @@ def brute_force(rows):
     return out
 
 
+def test_only_crowded_keys_need_summaries(lines, monkeypatch):
+    searched, summary = [], C.earlier_summary
+
+    def record(data, *rest, **options):
+        searched.extend(r["customer_id"] for r in data.select("customer_id").distinct().collect())
+        return summary(data, *rest, **options)
+
+    monkeypatch.setattr(C, "earlier_summary", record)
+    expected = sorted(C.match_cancellations(lines).collect())
+    assert searched == []
+    # The lamp's two returns and three purchases make six pairs; every other product has fewer.
+    assert sorted(C.match_cancellations(lines, max_pairs=5).collect()) == expected
+    assert set(searched) == {"90003"}
+    assert sorted(C.match_cancellations(lines, max_pairs=0).collect()) == expected
+
+
 line_strategy = st.tuples(
     st.sampled_from(["A", "B"]),  # customer
     st.sampled_from(["S1", "S2"]),  # stock code
@@ -128,6 +144,8 @@ def test_matching_equals_brute_force(spark, rows):
     got = {r["cancel_id"]: (r["status"], r["purchase_id"]) for r in C.match_cancellations(df).collect()}
     expected = brute_force([(r[0], r[1], r[2], r[3], r[4], r[5], r[6], r[8], r[7]) for r in typed])
     assert got == expected
+    summarised = C.match_cancellations(df, max_pairs=0).collect()
+    assert {r["cancel_id"]: (r["status"], r["purchase_id"]) for r in summarised} == expected
 
 
 def test_first_copy_keeps_lowest_line_id(spark):
