@@ -36,6 +36,12 @@ def test_rules_equal_a_count_of_all_sets(spark, share, bound):
     assert all(found[rule] == pytest.approx(expected[rule]) for rule in expected)
 
 
+def test_partial_baskets_that_no_longer_differ_are_searched_once(spark):
+    held = spark.createDataFrame([([], [1, 2, 3], 4), ([], [1, 2, 4], 5), ([], [3], 6)], "products array<int>, rest array<int>, n long")
+    frequent = spark.createDataFrame([([], 1), ([], 2)], "products array<int>, added int")
+    assert [tuple(r) for r in associations.longer_sets(held, frequent).collect()] == [([1], [2], 9)]
+
+
 def test_returned_products_and_postage_are_in_no_basket(spark):
     rows = [("1", "a", "22", 3, 3), ("1", "a", "23", 3, 1), ("1", "a", "23", 1, 0), ("1", "b", "POST", 1, 0), ("1", "c", "9A", 2, 0)]
     lines = spark.createDataFrame(rows, "customer_id string, invoice_no string, stock_code string, quantity long, quantity_canceled long")
